@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import cleaning, dashboard, enrich, marts
-from paylens.session import prepare
-from paylens.sources import feeds
+from paylens.operators import cleaning, dashboard, enrich, marts, quality, slices
+from paylens.session import new_run_folder, prepare
+from paylens.sources import feeds, store
 
 
 # --- layers -----------------------------------------------------------------
@@ -88,3 +88,123 @@ def merchant_category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def volume_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.volume_by_segment(payment_behavior_mart(spark, tables_dir))
+
+
+# --- data quality -------------------------------------------------------------
+
+def city_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.city_normalization(feeds.raw_transactions(spark, tables_dir))
+
+
+def currency_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.currency_normalization(feeds.raw_transactions(spark, tables_dir))
+
+
+def payment_method_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.payment_method_normalization(feeds.raw_transactions(spark, tables_dir))
+
+
+def device_type_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.device_type_normalization(feeds.raw_transactions(spark, tables_dir))
+
+
+def status_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.status_normalization(feeds.raw_transactions(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.column_profile(feeds.payment_feed(spark, tables_dir))
+
+
+def amount_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine raw transactions with an invalid amount, with the reason:
+    the rejects are written to a quarantine table and read back."""
+    prepare(spark)
+    path = new_run_folder(spark, "amount-quarantine")
+    store.write_table(quality.amount_rejects(feeds.payment_feed(spark, tables_dir)), path)
+    return store.read_table(spark, path)
+
+
+def timestamp_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.timestamp_format_profile(feeds.raw_transactions(spark, tables_dir))
+
+
+def duplicate_transaction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.duplicate_transaction_report(feeds.payment_feed(spark, tables_dir))
+
+
+def merchant_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.merchant_dedup_report(feeds.merchant_feed(spark, tables_dir))
+
+
+def dq_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.dq_audit_counts(
+        feeds.raw_transactions(spark, tables_dir),
+        silver_transactions(spark, tables_dir),
+        feeds.merchant_feed(spark, tables_dir),
+    )
+
+
+def orphan_merchant_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_merchant_ids(silver_transactions(spark, tables_dir), silver_merchants(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.late_arrival_report(feeds.payment_feed(spark, tables_dir))
+
+
+# --- analytic slices ----------------------------------------------------------
+
+def amount_bucket_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.amount_bucket_distribution(gold_fact(spark, tables_dir))
+
+
+def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.hourly_profile(gold_fact(spark, tables_dir))
+
+
+def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.weekday_hour_heatmap(gold_fact(spark, tables_dir))
+
+
+def currency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.currency_mix(gold_fact(spark, tables_dir))
+
+
+def city_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.city_performance(gold_fact(spark, tables_dir))
+
+
+def device_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.device_performance(gold_fact(spark, tables_dir))
+
+
+def merchant_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.merchant_tier_summary(gold_fact(spark, tables_dir))
+
+
+def top_merchants_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.top_merchants_per_category(merchants_mart(spark, tables_dir))
+
+
+def amount_percentiles_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.amount_percentiles_by_method(gold_fact(spark, tables_dir))
+
+
+def gmv_rollup_category_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.gmv_rollup_category_city(gold_fact(spark, tables_dir))
+
+
+def method_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.method_share_by_month(gold_fact(spark, tables_dir))
