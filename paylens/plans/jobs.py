@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import cleaning, dashboard, enrich, marts, quality, slices
+from paylens.operators import (
+    affinity,
+    approx,
+    cleaning,
+    customers,
+    dashboard,
+    enrich,
+    marts,
+    quality,
+    risk,
+    slices,
+    trends,
+)
 from paylens.session import new_run_folder, prepare
 from paylens.sources import feeds, store
 
@@ -208,3 +220,75 @@ def gmv_rollup_category_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def method_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.method_share_by_month(gold_fact(spark, tables_dir))
+
+
+# --- customers, risk, trends ------------------------------------------------------
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_rfm(gold_fact(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(gold_fact(spark, tables_dir))
+
+
+def customer_transaction_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_transaction_gaps(gold_fact(spark, tables_dir))
+
+
+def repeat_customer_rate_by_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.repeat_customer_rate_by_merchant(gold_fact(spark, tables_dir))
+
+
+def cross_currency_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.cross_currency_customers(gold_fact(spark, tables_dir))
+
+
+def customer_city_spend_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_city_spend_rank(gold_fact(spark, tables_dir))
+
+
+def payment_retry_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.payment_retry_sequences(gold_fact(spark, tables_dir))
+
+
+def velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.velocity_alerts(gold_fact(spark, tables_dir))
+
+
+def amount_outliers_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.amount_outliers_by_customer(gold_fact(spark, tables_dir))
+
+
+def daily_failure_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.daily_failure_anomalies(gold_fact(spark, tables_dir))
+
+
+def merchant_churn_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.merchant_churn_monthly(gold_fact(spark, tables_dir))
+
+
+def rolling_7day_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.rolling_7day_gmv(gold_fact(spark, tables_dir))
+
+
+def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.month_over_month_growth(gold_fact(spark, tables_dir))
+
+
+def merchant_affinity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.merchant_affinity_pairs(gold_fact(spark, tables_dir))
+
+
+# --- approximate aggregates and sampling ---------------------------------------
+
+def approx_daily_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_unique_customers(gold_fact(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(gold_fact(spark, tables_dir))
+
+
+def stratified_sample_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.stratified_sample_by_method(gold_fact(spark, tables_dir))

@@ -56,10 +56,6 @@ def duck(scale: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -67,12 +63,29 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = "nan" if math.isnan(x) else float(f"{x:.6g}")
+        out.append((x is None, str(type(x)), str(x)))
+    return tuple(out)
 
 
 def normalized(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def same_value(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(same_value(a, b) for a, b in zip(x, y))
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def spark_rows(df, columns=None):
@@ -94,5 +107,5 @@ def assert_same_rows(spark_df, con, sql, columns=None):
         right = con.sql(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
     a, b = normalized(left), normalized(right)
     assert len(a) == len(b), (len(a), len(b))
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    mismatches = [(x, y) for x, y in zip(a, b) if not same_value(x, y)]
     assert not mismatches, mismatches[:5]
