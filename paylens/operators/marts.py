@@ -113,6 +113,33 @@ def _total_gmv():
     return F.when(F.count(F.lit(1)) > 0, M.gmv())
 
 
+# Column contracts of the marts, in order.
+MART_COLUMNS = {
+    "merchants_mart": (
+        "merchant_id", "merchant_name", "merchant_category", "merchant_city", "merchant_tier",
+        "total_transactions", "successful_transactions", "failed_transactions", "refunded_transactions",
+        "transaction_success_rate", "total_gross_merchandise_value", "total_refunded_amount",
+        "avg_transaction_value", "unique_customers", "peak_transaction_hour",
+    ),
+    "customers_mart": (
+        "customer_id", "total_transactions", "total_spend", "avg_transaction_value", "favorite_payment_method",
+        "favorite_transaction_time_bucket", "weekend_transaction_ratio", "high_value_transaction_count",
+        "merchant_category_preference",
+    ),
+    "payment_behavior_mart": (
+        "payment_method", "time_segment", "transaction_count", "success_rate", "failure_rate",
+        "avg_transaction_amount",
+    ),
+    "transaction_trend_mart": (
+        "transaction_date", "transaction_month", "transaction_year", "daily_transactions", "daily_gmv",
+        "daily_success_rate", "avg_transaction_value", "unique_customers", "unique_merchants", "peak_hour_volume",
+    ),
+    "executive_kpi_mart": (
+        "total_transactions", "total_gmv", "overall_success_rate", "avg_transaction_size", "active_customers",
+        "active_merchants", "top_payment_method", "peak_transaction_hour",
+    ),
+}
+
 MARTS = {
     "merchants_mart": merchants_mart,
     "customers_mart": customers_mart,

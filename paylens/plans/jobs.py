@@ -9,6 +9,9 @@ store tables write below the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paylens.functions import rules as R
 
 from paylens.operators import (
     affinity,
@@ -23,8 +26,9 @@ from paylens.operators import (
     slices,
     trends,
 )
+from paylens.plans import refresh
 from paylens.session import new_run_folder, prepare
-from paylens.sources import feeds, store
+from paylens.sources import csv_export, feeds, jsonl, store
 
 
 # --- layers -----------------------------------------------------------------
@@ -292,3 +296,115 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_sample_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.stratified_sample_by_method(gold_fact(spark, tables_dir))
+
+
+# --- landing, refresh and hand-off ------------------------------------------------
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land both raw feeds unchanged as bronze tables (each write replaces the
+    table) and return the stored bronze transactions."""
+    prepare(spark)
+    root = new_run_folder(spark, "bronze")
+    ingested_at = F.current_timestamp()
+    tx = cleaning.stamp_bronze(feeds.raw_transactions(spark, tables_dir), ingested_at)
+    merchants = cleaning.stamp_bronze(feeds.merchant_feed(spark, tables_dir), ingested_at)
+    store.write_table(tx, f"{root}/bronze_transactions")
+    store.write_table(merchants, f"{root}/bronze_merchants")
+    return store.read_table(spark, f"{root}/bronze_transactions")
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole refresh as one job and report every table's shape."""
+    return refresh.full_refresh(spark, tables_dir, new_run_folder(spark, "refresh"))
+
+
+def refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop a refresh after the gold stage, then resume it on the same root:
+    completed stages are reused and the rest are built."""
+    root = new_run_folder(spark, "refresh")
+    try:
+        refresh.full_refresh(spark, tables_dir, root, stop_after="gold_transactions")
+    except refresh.StoppedEarly:
+        pass
+    return refresh.full_refresh(spark, tables_dir, root)
+
+
+def marts_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the five marts from one gold fact under one root."""
+    prepare(spark)
+    root = new_run_folder(spark, "marts")
+    store.write_table(gold_fact(spark, tables_dir), f"{root}/gold_transactions")
+    gold = store.read_table(spark, f"{root}/gold_transactions")
+    return refresh.publish_marts(spark, gold, root)
+
+
+def mart_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the five marts as headed CSV folders for the BI tool."""
+    prepare(spark)
+    root = new_run_folder(spark, "marts-csv")
+    store.write_table(gold_fact(spark, tables_dir), f"{root}/gold_transactions")
+    gold = store.read_table(spark, f"{root}/gold_transactions")
+    return refresh.export_marts_csv(spark, gold, root)
+
+
+def mart_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the exported merchants mart CSV back with its declared types."""
+    prepare(spark)
+    root = new_run_folder(spark, "marts-csv")
+    mart = merchants_mart(spark, tables_dir)
+    csv_export.write_csv(mart, f"{root}/merchants_mart")
+    return csv_export.read_csv(spark, f"{root}/merchants_mart", mart.schema)
+
+
+def partitioned_gold_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store gold partitioned by transaction date and read January 2025 back."""
+    prepare(spark)
+    path = f"{new_run_folder(spark, 'gold')}/gold_transactions"
+    refresh.write_partitioned_gold(gold_fact(spark, tables_dir), path)
+    return refresh.read_gold_between(spark, path, "2025-01-01", "2025-01-31").select(
+        "transaction_id", "transaction_date", "amount", "transaction_status", "merchant_id"
+    )
+
+
+# --- delivered JSON Lines files ---------------------------------------------------
+
+def jsonl_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load delivered transaction files into typed raw rows; malformed lines go
+    to a quarantine partition of the same landing table."""
+    prepare(spark)
+    path = f"{new_run_folder(spark, 'landing')}/transaction_lines"
+    decoded = jsonl.transaction_lines(feeds.feed_lines(spark, tables_dir))
+    store.write_table(decoded.drop("keys"), path, partition_by=["state"])
+    landed = store.read_table(spark, path)
+    return jsonl.well_formed(landed, R.RAW_TRANSACTION_COLUMNS)
+
+
+def jsonl_merchant_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load delivered merchant files into typed raw merchant rows; malformed
+    lines go to a quarantine partition."""
+    prepare(spark)
+    path = f"{new_run_folder(spark, 'landing')}/merchant_lines"
+    decoded = jsonl.merchant_lines(feeds.feed_lines(spark, tables_dir))
+    store.write_table(decoded.drop("keys"), path, partition_by=["state"])
+    landed = store.read_table(spark, path)
+    return jsonl.well_formed(landed, R.RAW_MERCHANT_COLUMNS)
+
+
+def jsonl_strict_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every delivered file for the all-or-nothing load; the load
+    itself (written beside the report) takes only accepted files."""
+    prepare(spark)
+    root = new_run_folder(spark, "strict-load")
+    decoded = jsonl.decode_lines(feeds.feed_lines(spark, tables_dir), R.RAW_TRANSACTION_COLUMNS)
+    store.write_table(decoded.drop("keys"), f"{root}/decoded_lines")
+    landed = store.read_table(spark, f"{root}/decoded_lines")
+    tx_lines = landed.filter(F.col("file_name").startswith(jsonl.TRANSACTION_PREFIX))
+    store.write_table(jsonl.strict_load(tx_lines, R.RAW_TRANSACTION_COLUMNS), f"{root}/transactions")
+    return jsonl.file_validation(landed)
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered transaction file, fields added to or missing from the
+    declared ten-field schema."""
+    prepare(spark)
+    return jsonl.schema_drift(jsonl.transaction_lines(feeds.feed_lines(spark, tables_dir)))
