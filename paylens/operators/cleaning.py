@@ -40,10 +40,14 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
-def standardize_transactions(bronze: DataFrame) -> DataFrame:
+PASS_THROUGH = ("data_source", "ingested_at", "received_at")
+
+
+def standardize_transactions(bronze: DataFrame, keep: Sequence[str] = PASS_THROUGH) -> DataFrame:
     """Rename and standardize raw transaction text into the business columns
-    (amount parsed but not yet validated); lineage columns pass through."""
-    extra = [c for c in ("data_source", "ingested_at", "received_at") if c in bronze.columns]
+    (amount parsed but not yet validated); the ``keep`` columns present in the
+    input (lineage, delivery position) pass through unchanged."""
+    extra = [c for c in keep if c in bronze.columns]
     return bronze.select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
         F.col("customer_id").cast("string").alias("customer_id"),
@@ -124,9 +128,11 @@ def silver_merchants(bronze: DataFrame, transformed_at: Column | None = None) ->
 # Reference SQL (DuckDB dialect) of the clean layers, as common table
 # expressions over the raw feeds; tests compare the Spark results with it.
 # ``clean_transactions`` and ``clean_merchants`` carry the business columns.
-CLEAN_LAYERS_SQL_CTES = f"""
-std_tx AS (
-  SELECT transaction_id, customer_id,
+def standardized_transactions_sql(source: str, keep: Sequence[str] = ()) -> str:
+    """Reference SQL (DuckDB dialect) standardizing raw transaction text read
+    from ``source``, passing the ``keep`` columns through."""
+    extra = "".join(f", {c}" for c in keep)
+    return f"""SELECT transaction_id, customer_id,
          coalesce(merchant_id, {Q.quote(R.UNKNOWN_MERCHANT)}) AS merchant_id,
          {Q.amount_number('amount')} AS amount,
          {Q.currency_code('currency')} AS transaction_currency,
@@ -134,9 +140,23 @@ std_tx AS (
          {Q.payment_method('payment_method')} AS payment_method,
          {Q.transaction_status('transaction_status')} AS transaction_status,
          {Q.customer_city('city')} AS customer_city,
-         {Q.device_type('device_type')} AS device_type
-  FROM payment_feed
-),
+         {Q.device_type('device_type')} AS device_type{extra}
+  FROM {source}"""
+
+
+def standardized_merchants_sql(source: str, keep: Sequence[str] = ()) -> str:
+    """Reference SQL (DuckDB dialect) standardizing raw merchant text."""
+    extra = "".join(f", {c}" for c in keep)
+    return f"""SELECT merchant_id,
+         coalesce({Q.trim_spaces('merchant_name')}, {Q.quote(R.UNKNOWN_MERCHANT)}) AS merchant_name,
+         coalesce({Q.title_case('merchant_category')}, {Q.quote(R.UNKNOWN_CATEGORY)}) AS merchant_category,
+         coalesce({Q.title_case('city')}, {Q.quote(R.UNKNOWN_CITY)}) AS merchant_city,
+         coalesce({Q.title_case('merchant_tier')}, {Q.quote(R.UNKNOWN_TIER)}) AS merchant_tier{extra}
+  FROM {source}"""
+
+
+CLEAN_LAYERS_SQL_CTES = f"""
+std_tx AS ({standardized_transactions_sql('payment_feed')}),
 clean_transactions AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
@@ -155,12 +175,7 @@ dedup_merchants AS (
   ) WHERE rn = 1
 ),
 clean_merchants AS (
-  SELECT merchant_id,
-         coalesce({Q.trim_spaces('merchant_name')}, {Q.quote(R.UNKNOWN_MERCHANT)}) AS merchant_name,
-         coalesce({Q.title_case('merchant_category')}, {Q.quote(R.UNKNOWN_CATEGORY)}) AS merchant_category,
-         coalesce({Q.title_case('city')}, {Q.quote(R.UNKNOWN_CITY)}) AS merchant_city,
-         coalesce({Q.title_case('merchant_tier')}, {Q.quote(R.UNKNOWN_TIER)}) AS merchant_tier
-  FROM dedup_merchants WHERE merchant_id IS NOT NULL
+  SELECT * FROM ({standardized_merchants_sql('dedup_merchants')}) WHERE merchant_id IS NOT NULL
 )"""
 
 CLEAN_TRANSACTIONS_SQL = f"WITH {CLEAN_LAYERS_SQL_CTES} SELECT * FROM clean_transactions"

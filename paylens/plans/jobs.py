@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions import measures as M
 from paylens.functions import rules as R
 
 from paylens.operators import (
@@ -26,7 +27,7 @@ from paylens.operators import (
     slices,
     trends,
 )
-from paylens.plans import refresh
+from paylens.plans import incremental, refresh
 from paylens.session import new_run_folder, prepare
 from paylens.sources import csv_export, feeds, jsonl, store
 
@@ -408,3 +409,60 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     declared ten-field schema."""
     prepare(spark)
     return jsonl.schema_drift(jsonl.transaction_lines(feeds.feed_lines(spark, tables_dir)))
+
+
+# --- incremental maintenance --------------------------------------------------
+
+def _versioned_silver(spark: SparkSession, tables_dir: str, run: str) -> tuple[str, str]:
+    tx_root, m_root = f"{run}/silver_transactions", f"{run}/silver_merchants"
+    store.commit_version(spark, tx_root, silver_transactions(spark, tables_dir))
+    store.commit_version(spark, m_root, silver_merchants(spark, tables_dir))
+    return tx_root, m_root
+
+
+def incremental_transaction_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the delivered transaction files into the clean table, then apply
+    them again (a re-run changes nothing); returns the clean business columns."""
+    prepare(spark)
+    run = new_run_folder(spark, "incremental")
+    tx_root = f"{run}/silver_transactions"
+    store.commit_version(spark, tx_root, silver_transactions(spark, tables_dir))
+    lines = feeds.feed_lines(spark, tables_dir)
+    incremental.merge_transactions(spark, tx_root, lines)
+    incremental.merge_transactions(spark, tx_root, lines)
+    return store.read_current(spark, tx_root).select(*R.TRANSACTION_BUSINESS_COLUMNS)
+
+
+def incremental_merchant_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the delivered merchant files into the clean merchant table, then
+    apply them again (a no-op); returns the merchant business columns."""
+    prepare(spark)
+    run = new_run_folder(spark, "incremental")
+    m_root = f"{run}/silver_merchants"
+    store.commit_version(spark, m_root, silver_merchants(spark, tables_dir))
+    lines = feeds.feed_lines(spark, tables_dir)
+    incremental.merge_merchants(spark, m_root, lines)
+    incremental.merge_merchants(spark, m_root, lines)
+    return store.read_current(spark, m_root).select(*R.MERCHANT_BUSINESS_COLUMNS)
+
+
+def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the deliveries into the clean tables, then rewrite only the gold
+    date partitions they touch; returns volume and value per date of the
+    refreshed gold."""
+    prepare(spark)
+    run = new_run_folder(spark, "incremental")
+    tx_root, m_root = _versioned_silver(spark, tables_dir, run)
+    gold_path = f"{run}/gold_transactions"
+    refresh.write_partitioned_gold(
+        enrich.gold_fact(store.read_current(spark, tx_root), store.read_current(spark, m_root)), gold_path
+    )
+    old_tx = store.read_current(spark, tx_root)
+    lines = feeds.feed_lines(spark, tables_dir)
+    applied_tx = incremental.merge_transactions(spark, tx_root, lines)
+    applied_m = incremental.merge_merchants(spark, m_root, lines)
+    new_tx, new_m = store.read_current(spark, tx_root), store.read_current(spark, m_root)
+    dates = incremental.touched_dates(old_tx, applied_tx, new_tx, applied_m)
+    incremental.refresh_gold_dates(spark, gold_path, new_tx, new_m, dates)
+    gold = store.read_table(spark, gold_path)
+    return gold.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("transactions"), M.gmv().alias("gmv"))

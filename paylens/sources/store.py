@@ -118,3 +118,9 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame,
     write_table(df, path, partition_by)
     write_text(spark, f"{root.rstrip('/')}/{CURRENT_POINTER}", str(version))
     return path
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job wrote in the same run (e.g. an emptied partition)."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
