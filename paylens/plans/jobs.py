@@ -30,6 +30,7 @@ from paylens.operators import (
 from paylens.plans import incremental, refresh
 from paylens.session import new_run_folder, prepare
 from paylens.sources import csv_export, feeds, jsonl, store
+from paylens.streaming import dedup, hourly, replay
 
 
 # --- layers -----------------------------------------------------------------
@@ -466,3 +467,50 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     incremental.refresh_gold_dates(spark, gold_path, new_tx, new_m, dates)
     gold = store.read_table(spark, gold_path)
     return gold.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("transactions"), M.gmv().alias("gmv"))
+
+
+# --- streaming ----------------------------------------------------------------
+
+REPLAY_FILES = 8
+
+
+def _replay_and_dedup(spark: SparkSession, tables_dir: str, run: str) -> str:
+    landing, sink = f"{run}/landing", f"{run}/clean"
+    replay.write_deliveries(feeds.payment_feed(spark, tables_dir), landing, REPLAY_FILES)
+    dedup.run_dedup(spark, landing, sink, f"{run}/checkpoints/clean")
+    return sink
+
+
+def streaming_transaction_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the feed as a stream of deliveries, keeping each transaction id's
+    first valid delivery; returns the clean table after the whole stream."""
+    prepare(spark)
+    run = new_run_folder(spark, "stream")
+    return dedup.read_sink(spark, _replay_and_dedup(spark, tables_dir, run))
+
+
+def streaming_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly event-time windows over the clean stream, with a seven-day
+    lateness bound."""
+    prepare(spark)
+    run = new_run_folder(spark, "stream")
+    sink = _replay_and_dedup(spark, tables_dir, run)
+    hourly.run_hourly(spark, sink, f"{run}/hourly", f"{run}/checkpoints/hourly")
+    return store.read_table(spark, f"{run}/hourly")
+
+
+def streaming_restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming clean-up over the first half of the deliveries, stop,
+    then restart it from its checkpoint once the rest has arrived."""
+    prepare(spark)
+    run = new_run_folder(spark, "stream")
+    landing, sink, checkpoint = f"{run}/landing", f"{run}/clean", f"{run}/checkpoints/clean"
+    feed = feeds.payment_feed(spark, tables_dir)
+    cutoff = feed.select(F.percentile_approx("received_at", 0.5)).first()[0]
+    first = feed.filter(F.col("received_at") < F.lit(cutoff))
+    rest = feed.filter(F.col("received_at") >= F.lit(cutoff))
+    written = replay.write_deliveries(first, landing, REPLAY_FILES // 2)
+    dedup.run_dedup(spark, landing, sink, checkpoint)
+    replay.write_deliveries(rest, landing, REPLAY_FILES // 2, replay.BASE_MTIME_MS + 1000 * (written + 1))
+    dedup.run_dedup(spark, landing, sink, checkpoint)
+    return dedup.read_sink(spark, sink)
