@@ -22,6 +22,7 @@ from paylens.operators import (
     dashboard,
     enrich,
     marts,
+    models,
     quality,
     risk,
     slices,
@@ -514,3 +515,23 @@ def streaming_restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> D
     replay.write_deliveries(rest, landing, REPLAY_FILES // 2, replay.BASE_MTIME_MS + 1000 * (written + 1))
     dedup.run_dedup(spark, landing, sink, checkpoint)
     return dedup.read_sink(spark, sink)
+
+
+# --- models ---------------------------------------------------------------------
+
+def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the failure-risk model on non-test payments, save it, and score
+    the held-out payments."""
+    prepare(spark)
+    path = new_run_folder(spark, "failure-model")
+    return models.failure_risk(gold_fact(spark, tables_dir), path)
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four k-means behaviour segments of customers."""
+    return models.kmeans_segments(models.segment_features(customers_mart(spark, tables_dir)))
+
+
+def merchant_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty-day daily value forecast per merchant."""
+    return models.merchant_gmv_forecast(gold_fact(spark, tables_dir))
