@@ -30,11 +30,21 @@ def title_case(c: str | Column) -> Column:
     return F.initcap(F.trim(_col(c)))
 
 
+def currency_text(c: str | Column) -> Column:
+    """Currency text trimmed of spaces and upper-cased."""
+    return F.upper(F.trim(_col(c)))
+
+
+def currency_from_text(norm: str | Column) -> Column:
+    """Map normalized currency text to a code; unknown values pass through."""
+    norm = _col(norm)
+    return _map_aliases(norm, R.CURRENCY_ALIASES, norm)
+
+
 def currency_code(c: str | Column) -> Column:
     """Map currency text or symbol to a code; unknown values pass through
     trimmed and upper-cased, NULL stays NULL."""
-    norm = F.upper(F.trim(_col(c)))
-    return _map_aliases(norm, R.CURRENCY_ALIASES, norm)
+    return currency_from_text(currency_text(c))
 
 
 def customer_city(c: str | Column) -> Column:
@@ -42,15 +52,31 @@ def customer_city(c: str | Column) -> Column:
     return F.coalesce(title_case(c), F.lit(R.UNKNOWN_CITY))
 
 
+def device_text(c: str | Column) -> Column:
+    return title_case(c)
+
+
+def device_from_text(norm: str | Column) -> Column:
+    return _map_aliases(_col(norm), R.DEVICE_ALIASES, F.lit(R.UNKNOWN_DEVICE))
+
+
 def device_type(c: str | Column) -> Column:
     """Map device text to Android / IOS / Website / USSD, else Unknown Device."""
-    return _map_aliases(title_case(c), R.DEVICE_ALIASES, F.lit(R.UNKNOWN_DEVICE))
+    return device_from_text(device_text(c))
+
+
+def method_text(c: str | Column) -> Column:
+    """Method text with '_' and '-' as spaces, trimmed and title-cased."""
+    return title_case(F.regexp_replace(_col(c), "[_-]", " "))
+
+
+def method_from_text(norm: str | Column) -> Column:
+    return _map_aliases(_col(norm), R.METHOD_ALIASES, F.lit(R.OTHER_METHOD))
 
 
 def payment_method(c: str | Column) -> Column:
     """Map method text to one of five labels, else Other Method (NULL included)."""
-    norm = title_case(F.regexp_replace(_col(c), "[_-]", " "))
-    return _map_aliases(norm, R.METHOD_ALIASES, F.lit(R.OTHER_METHOD))
+    return method_from_text(method_text(c))
 
 
 def transaction_status(c: str | Column) -> Column:

@@ -46,19 +46,36 @@ PASS_THROUGH = ("data_source", "ingested_at", "received_at")
 def standardize_transactions(bronze: DataFrame, keep: Sequence[str] = PASS_THROUGH) -> DataFrame:
     """Rename and standardize raw transaction text into the business columns
     (amount parsed but not yet validated); the ``keep`` columns present in the
-    input (lineage, delivery position) pass through unchanged."""
+    input (lineage, delivery position) pass through unchanged.
+
+    Text is normalized in one projection and mapped to labels in the next, so
+    each normalization runs once per row although every alias test reads it.
+    """
     extra = [c for c in keep if c in bronze.columns]
-    return bronze.select(
+    normalized = bronze.select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
         F.col("customer_id").cast("string").alias("customer_id"),
         S.merchant_id("merchant_id").alias("merchant_id"),
         S.amount_number("amount").alias("amount"),
-        S.currency_code("currency").alias("transaction_currency"),
+        S.currency_text("currency").alias("_currency"),
         S.event_time("transaction_timestamp").alias("transaction_timestamp"),
-        S.payment_method("payment_method").alias("payment_method"),
+        S.method_text("payment_method").alias("_method"),
         S.transaction_status("transaction_status").alias("transaction_status"),
         S.customer_city("city").alias("customer_city"),
-        S.device_type("device_type").alias("device_type"),
+        S.device_text("device_type").alias("_device"),
+        *extra,
+    )
+    return normalized.select(
+        "transaction_id",
+        "customer_id",
+        "merchant_id",
+        "amount",
+        S.currency_from_text("_currency").alias("transaction_currency"),
+        "transaction_timestamp",
+        S.method_from_text("_method").alias("payment_method"),
+        "transaction_status",
+        "customer_city",
+        S.device_from_text("_device").alias("device_type"),
         *extra,
     )
 

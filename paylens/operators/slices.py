@@ -266,3 +266,60 @@ SELECT merchant_category, CAST(rank AS INTEGER) AS rank, merchant_id, merchant_n
            ORDER BY total_gross_merchandise_value DESC, merchant_id, merchant_name, merchant_city, merchant_tier) AS rank,
          merchant_id, merchant_name, total_gross_merchandise_value AS gmv, total_transactions AS transactions
   FROM merchants) WHERE rank <= 10"""
+
+
+def method_device_failure_matrix(gold: DataFrame) -> DataFrame:
+    """Failure rate for every (payment method, device) pair present, beside the
+    method's overall rate: where a method fails on one channel only."""
+    rows = M.rows()
+    per = gold.groupBy("payment_method", "device_type").agg(
+        rows.alias("transactions"), M.pct(M.count_where(_failed()), rows).alias("failure_rate")
+    )
+    method = gold.groupBy("payment_method").agg(
+        M.pct(M.count_where(_failed()), M.rows()).alias("method_failure_rate")
+    )
+    # One row per method on the right side: a handful of labels.
+    return per.join(method, "payment_method").withColumn(
+        "excess_failure_pts", F.col("failure_rate") - F.col("method_failure_rate")
+    )
+
+
+def merchant_concentration(gold: DataFrame, tops: tuple[int, ...] = (1, 10, 100)) -> DataFrame:
+    """How concentrated successful value is across merchants: merchant count,
+    the Herfindahl-Hirschman index of value shares (0..10000), and the share
+    of value held by the largest 1, 10 and 100 merchants.
+
+    The index is a plain aggregate over all merchants; the largest merchants
+    come from a top-k, which keeps the top rows of each task before merging,
+    so no task sorts every merchant.
+    """
+    per = gold.filter(_success()).groupBy("merchant_id").agg(M.money_sum("amount").alias("gmv"))
+    total = per.select(F.sum("gmv")).scalar()
+    largest = per.orderBy(F.desc("gmv"), F.asc("merchant_id")).limit(max(tops))
+    # At most max(tops) rows, so one window over them is small.
+    ranked = largest.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("gmv"), F.asc("merchant_id"))))
+    shares = [
+        (ranked.select(F.sum(F.when(F.col("rank") <= k, F.col("gmv"))) / total * 100).scalar()).alias(f"top{k}_share_pct")
+        for k in tops
+    ]
+    overall = per.agg(F.count(F.lit(1)).alias("merchants"), (F.sum((F.col("gmv") / total) ** 2) * 10000).alias("hhi"))
+    return overall.select("merchants", "hhi", *shares)
+
+
+METHOD_DEVICE_FAILURE_MATRIX_SQL = f"""{_G},
+per AS (SELECT payment_method, device_type, count(*) AS transactions,
+               {Q.pct(Q.count_where(Q.FAILED), 'count(*)')} AS failure_rate FROM gold GROUP BY 1, 2),
+m AS (SELECT payment_method, {Q.pct(Q.count_where(Q.FAILED), 'count(*)')} AS method_failure_rate FROM gold GROUP BY 1)
+SELECT per.payment_method, device_type, transactions, failure_rate, method_failure_rate,
+       failure_rate - method_failure_rate AS excess_failure_pts
+FROM per JOIN m USING (payment_method)"""
+
+MERCHANT_CONCENTRATION_SQL = f"""{_G},
+per AS (SELECT merchant_id, {Q.money('amount')} AS gmv FROM gold WHERE {Q.SUCCESS} GROUP BY 1),
+t AS (SELECT sum(gmv) AS total FROM per),
+r AS (SELECT gmv, row_number() OVER (ORDER BY gmv DESC, merchant_id) AS rank FROM per)
+SELECT (SELECT count(*) FROM per) AS merchants,
+       (SELECT sum((gmv / total) * (gmv / total)) * 10000 FROM per, t) AS hhi,
+       (SELECT sum(gmv) FILTER (WHERE rank <= 1) / (SELECT total FROM t) * 100 FROM r) AS top1_share_pct,
+       (SELECT sum(gmv) FILTER (WHERE rank <= 10) / (SELECT total FROM t) * 100 FROM r) AS top10_share_pct,
+       (SELECT sum(gmv) FILTER (WHERE rank <= 100) / (SELECT total FROM t) * 100 FROM r) AS top100_share_pct"""

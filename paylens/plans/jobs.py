@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from paylens.functions import measures as M
 from paylens.functions import rules as R
-
 from paylens.operators import (
     affinity,
     approx,
@@ -229,6 +228,14 @@ def method_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.method_share_by_month(gold_fact(spark, tables_dir))
 
 
+def method_device_failure_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.method_device_failure_matrix(gold_fact(spark, tables_dir))
+
+
+def merchant_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.merchant_concentration(gold_fact(spark, tables_dir))
+
+
 # --- customers, risk, trends ------------------------------------------------------
 
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -535,3 +542,4 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirty-day daily value forecast per merchant."""
     return models.merchant_gmv_forecast(gold_fact(spark, tables_dir))
+

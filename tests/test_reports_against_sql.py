@@ -33,6 +33,8 @@ CASES = [
     ("amount_percentiles_by_method", slices.AMOUNT_PERCENTILES_BY_METHOD_SQL),
     ("gmv_rollup_category_city", slices.GMV_ROLLUP_CATEGORY_CITY_SQL),
     ("method_share_by_month", slices.METHOD_SHARE_BY_MONTH_SQL),
+    ("method_device_failure_matrix", slices.METHOD_DEVICE_FAILURE_MATRIX_SQL),
+    ("merchant_concentration", slices.MERCHANT_CONCENTRATION_SQL),
 ]
 
 
