@@ -422,37 +422,29 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- incremental maintenance --------------------------------------------------
 
-def _versioned_silver(spark: SparkSession, tables_dir: str, run: str) -> tuple[str, str]:
-    tx_root, m_root = f"{run}/silver_transactions", f"{run}/silver_merchants"
-    store.commit_version(spark, tx_root, silver_transactions(spark, tables_dir))
-    store.commit_version(spark, m_root, silver_merchants(spark, tables_dir))
-    return tx_root, m_root
-
-
 def incremental_transaction_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the delivered transaction files into the clean table, then apply
-    them again (a re-run changes nothing); returns the clean business columns."""
+    """Upsert the delivered transaction files into the keyed clean table, then
+    apply them again (a re-run changes nothing); returns the clean business
+    columns."""
     prepare(spark)
-    run = new_run_folder(spark, "incremental")
-    tx_root = f"{run}/silver_transactions"
-    store.commit_version(spark, tx_root, silver_transactions(spark, tables_dir))
+    root = f"{new_run_folder(spark, 'incremental')}/silver_transactions"
+    incremental.create_table(spark, root, silver_transactions(spark, tables_dir), "transaction_id")
     lines = feeds.feed_lines(spark, tables_dir)
-    incremental.merge_transactions(spark, tx_root, lines)
-    incremental.merge_transactions(spark, tx_root, lines)
-    return store.read_current(spark, tx_root).select(*R.TRANSACTION_BUSINESS_COLUMNS)
+    incremental.merge_transactions(spark, root, lines)
+    incremental.merge_transactions(spark, root, lines)
+    return incremental.read_keyed(spark, root).select(*R.TRANSACTION_BUSINESS_COLUMNS)
 
 
 def incremental_merchant_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the delivered merchant files into the clean merchant table, then
-    apply them again (a no-op); returns the merchant business columns."""
+    """Upsert the delivered merchant files into the keyed clean merchant table,
+    then apply them again (a no-op); returns the merchant business columns."""
     prepare(spark)
-    run = new_run_folder(spark, "incremental")
-    m_root = f"{run}/silver_merchants"
-    store.commit_version(spark, m_root, silver_merchants(spark, tables_dir))
+    root = f"{new_run_folder(spark, 'incremental')}/silver_merchants"
+    incremental.create_table(spark, root, silver_merchants(spark, tables_dir), "merchant_id")
     lines = feeds.feed_lines(spark, tables_dir)
-    incremental.merge_merchants(spark, m_root, lines)
-    incremental.merge_merchants(spark, m_root, lines)
-    return store.read_current(spark, m_root).select(*R.MERCHANT_BUSINESS_COLUMNS)
+    incremental.merge_merchants(spark, root, lines)
+    incremental.merge_merchants(spark, root, lines)
+    return incremental.read_keyed(spark, root).select(*R.MERCHANT_BUSINESS_COLUMNS)
 
 
 def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,17 +453,17 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     refreshed gold."""
     prepare(spark)
     run = new_run_folder(spark, "incremental")
-    tx_root, m_root = _versioned_silver(spark, tables_dir, run)
-    gold_path = f"{run}/gold_transactions"
+    tx_root, m_root, gold_path = f"{run}/silver_transactions", f"{run}/silver_merchants", f"{run}/gold_transactions"
+    incremental.create_table(spark, tx_root, silver_transactions(spark, tables_dir), "transaction_id")
+    incremental.create_table(spark, m_root, silver_merchants(spark, tables_dir), "merchant_id")
     refresh.write_partitioned_gold(
-        enrich.gold_fact(store.read_current(spark, tx_root), store.read_current(spark, m_root)), gold_path
+        enrich.gold_fact(incremental.read_keyed(spark, tx_root), incremental.read_keyed(spark, m_root)), gold_path
     )
-    old_tx = store.read_current(spark, tx_root)
     lines = feeds.feed_lines(spark, tables_dir)
-    applied_tx = incremental.merge_transactions(spark, tx_root, lines)
-    applied_m = incremental.merge_merchants(spark, m_root, lines)
-    new_tx, new_m = store.read_current(spark, tx_root), store.read_current(spark, m_root)
-    dates = incremental.touched_dates(old_tx, applied_tx, new_tx, applied_m)
+    applied_tx, replaced_tx = incremental.merge_transactions(spark, tx_root, lines)
+    applied_m, _ = incremental.merge_merchants(spark, m_root, lines)
+    new_tx, new_m = incremental.read_keyed(spark, tx_root), incremental.read_keyed(spark, m_root)
+    dates = incremental.touched_dates(replaced_tx, applied_tx, new_tx, applied_m)
     incremental.refresh_gold_dates(spark, gold_path, new_tx, new_m, dates)
     gold = store.read_table(spark, gold_path)
     return gold.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("transactions"), M.gmv().alias("gmv"))

@@ -87,39 +87,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-# Versioned tables: each replacement is written to a new ``v=<n>`` folder and
-# becomes current only when a pointer naming it is written after the write
-# succeeded, so readers never see a half-replaced table and the previous
-# version stays readable until then.
-CURRENT_POINTER = "_current"
-
-
-def current_version(spark: SparkSession, root: str) -> int | None:
-    text = read_text(spark, f"{root.rstrip('/')}/{CURRENT_POINTER}")
-    return None if text is None else int(text.strip())
-
-
-def current_path(spark: SparkSession, root: str) -> str:
-    version = current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return f"{root.rstrip('/')}/v={version}"
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, current_path(spark, root))
-
-
-def commit_version(spark: SparkSession, root: str, df: DataFrame,
-                   partition_by: Sequence[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``root`` and make it current."""
-    version = (current_version(spark, root) or 0) + 1
-    path = f"{root.rstrip('/')}/v={version}"
-    write_table(df, path, partition_by)
-    write_text(spark, f"{root.rstrip('/')}/{CURRENT_POINTER}", str(version))
-    return path
-
-
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this job wrote in the same run (e.g. an emptied partition)."""
     fs, hpath = _fs(spark, path)

@@ -85,16 +85,32 @@ def test_merchant_upsert_applies_last_delivery(spark):
 
 def test_reapplying_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="paylens-inc-") + "/silver_transactions"
-    store.commit_version(spark, root, jobs.silver_transactions(spark, tables_dir(SCALE)))
+    incremental.create_table(spark, root, jobs.silver_transactions(spark, tables_dir(SCALE)), "transaction_id")
     lines = feeds.feed_lines(spark, tables_dir(SCALE))
-    first = incremental.merge_transactions(spark, root, lines).count()
-    after_first = store.read_current(spark, root).drop("ingested_at", "transformed_at")
-    again = incremental.merge_transactions(spark, root, lines).count()
-    after_again = store.read_current(spark, root).drop("ingested_at", "transformed_at")
+    first = incremental.merge_transactions(spark, root, lines)[0].count()
+    after_first = incremental.read_keyed(spark, root).drop("ingested_at", "transformed_at")
+    again = incremental.merge_transactions(spark, root, lines)[0].count()
+    after_again = incremental.read_keyed(spark, root).drop("ingested_at", "transformed_at")
     assert first > 0 and again == 0
     assert after_first.exceptAll(after_again).count() == 0 and after_again.exceptAll(after_first).count() == 0
 
 
+def test_merge_rewrites_only_touched_buckets(spark):
+    root = tempfile.mkdtemp(prefix="paylens-inc-") + "/silver_merchants"
+    incremental.create_table(spark, root, jobs.silver_merchants(spark, tables_dir(SCALE)), "merchant_id", buckets=32)
+    before = _listing(f"{root}/data")
+    applied, _ = incremental.merge_merchants(spark, root, feeds.feed_lines(spark, tables_dir(SCALE)))
+    touched = {f"key_bucket={r[0]}" for r in applied.select(
+        incremental.key_bucket("merchant_id", 32)).distinct().collect()}
+    after = _listing(f"{root}/data")
+    untouched = [p for p in before if p not in touched]
+    assert touched and untouched
+    for part in untouched:
+        assert after[part] == before[part], part
+    for part in touched:
+        assert after.get(part) != before.get(part), part
+
+
 def _listing(folder):
     out = {}
     for part in sorted(os.listdir(folder)):
@@ -108,18 +124,17 @@ def _listing(folder):
 def test_gold_refresh_rewrites_only_touched_dates(spark):
     run = tempfile.mkdtemp(prefix="paylens-inc-")
     tx_root, m_root, gold_path = f"{run}/tx", f"{run}/m", f"{run}/gold"
-    store.commit_version(spark, tx_root, jobs.silver_transactions(spark, tables_dir(SCALE)))
-    store.commit_version(spark, m_root, jobs.silver_merchants(spark, tables_dir(SCALE)))
+    incremental.create_table(spark, tx_root, jobs.silver_transactions(spark, tables_dir(SCALE)), "transaction_id")
+    incremental.create_table(spark, m_root, jobs.silver_merchants(spark, tables_dir(SCALE)), "merchant_id")
     refresh.write_partitioned_gold(
-        enrich.gold_fact(store.read_current(spark, tx_root), store.read_current(spark, m_root)), gold_path)
+        enrich.gold_fact(incremental.read_keyed(spark, tx_root), incremental.read_keyed(spark, m_root)), gold_path)
     before = _listing(gold_path)
-    old_tx = store.read_current(spark, tx_root)
     lines = feeds.feed_lines(spark, tables_dir(SCALE))
-    applied_tx = incremental.merge_transactions(spark, tx_root, lines)
-    applied_m = incremental.merge_merchants(spark, m_root, lines)
-    new_tx, new_m = store.read_current(spark, tx_root), store.read_current(spark, m_root)
+    applied_tx, replaced_tx = incremental.merge_transactions(spark, tx_root, lines)
+    applied_m, _ = incremental.merge_merchants(spark, m_root, lines)
+    new_tx, new_m = incremental.read_keyed(spark, tx_root), incremental.read_keyed(spark, m_root)
     touched = incremental.refresh_gold_dates(
-        spark, gold_path, new_tx, new_m, incremental.touched_dates(old_tx, applied_tx, new_tx, applied_m))
+        spark, gold_path, new_tx, new_m, incremental.touched_dates(replaced_tx, applied_tx, new_tx, applied_m))
     after = _listing(gold_path)
     names = {"__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat() for d in touched}
     untouched = [p for p in before if p.split("=", 1)[1] not in names]
@@ -136,13 +151,12 @@ def test_gold_refresh_job_totals(spark):
     got = jobs.incremental_gold_refresh(spark, tables_dir(SCALE))
     run = tempfile.mkdtemp(prefix="paylens-inc-")
     tx_root, m_root = f"{run}/tx", f"{run}/m"
-    store.commit_version(spark, tx_root, jobs.silver_transactions(spark, tables_dir(SCALE)))
-    store.commit_version(spark, m_root, jobs.silver_merchants(spark, tables_dir(SCALE)))
-    lines = feeds.feed_lines(spark, tables_dir(SCALE))
-    incremental.merge_transactions(spark, tx_root, lines)
-    gold = enrich.gold_fact(store.read_current(spark, tx_root), store.read_current(spark, m_root))
+    incremental.create_table(spark, tx_root, jobs.silver_transactions(spark, tables_dir(SCALE)), "transaction_id")
+    incremental.create_table(spark, m_root, jobs.silver_merchants(spark, tables_dir(SCALE)), "merchant_id")
+    incremental.merge_transactions(spark, tx_root, feeds.feed_lines(spark, tables_dir(SCALE)))
+    gold = enrich.gold_fact(incremental.read_keyed(spark, tx_root), incremental.read_keyed(spark, m_root))
     want = {r[0]: (r[1], r[2]) for r in gold.groupBy("transaction_date").agg(
-        F.count(F.lit(1)), F.sum(F.when(F.col("transaction_status") == "Success", F.col("amount"))) ).collect()}
+        F.count(F.lit(1)), F.sum(F.when(F.col("transaction_status") == "Success", F.col("amount")))).collect()}
     have = {r.transaction_date: (r.transactions, r.gmv) for r in got.collect()}
     assert set(have) == set(want)
     for d, (n, g) in want.items():
