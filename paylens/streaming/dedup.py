@@ -54,9 +54,11 @@ ORDER = ["received_at", *R.TRANSACTION_BUSINESS_COLUMNS[1:]]
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed) unless
-    the session already names a state store."""
+    the session names a store other than Spark's in-memory default. A
+    checkpoint keeps the store it was started with."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or spark.conf.get(key) == spark.conf.get(key + ".default", ""):
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
