@@ -118,3 +118,41 @@ def test_line_rules(line, state):
 def test_numbers_keep_their_literal_text():
     _, obj = jsonl.decode_line('{"amount": 1e3, "b": 5026.420, "c": 12}')
     assert [jsonl._as_text(obj[k]) for k in ("amount", "b", "c")] == ["1e3", "5026.420", "12"]
+
+
+def _write(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_file_reader_skips_blank_lines_and_fails_on_a_bad_one(spark):
+    import tempfile
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("transaction_id", T.StringType()), T.StructField("amount", T.StringType())])
+    good = tempfile.mkdtemp(prefix="paylens-jsonl-")
+    # Made-up delivery lines for the test.
+    _write(good, "a.jsonl", '{"transaction_id": "T1", "amount": "5"}\n\n{"transaction_id": "T2", "amount": "7"}\n')
+    rows = sorted(tuple(r) for r in jsonl.read_jsonl_files(spark, good, schema).collect())
+    assert rows == [("T1", "5"), ("T2", "7")]
+    bad = tempfile.mkdtemp(prefix="paylens-jsonl-")
+    _write(bad, "b.jsonl", '{"transaction_id": "T1", "amount": "5"}\n{"transaction_id": "T2", "amount": \n')
+    with pytest.raises(Exception) as failure:
+        jsonl.read_jsonl_files(spark, bad, schema).collect()
+    assert "FAILED_READ_FILE" in str(failure.value) or "Malformed" in str(failure.value)
+
+
+def test_delivered_lines_from_files_feed_the_decoder(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="paylens-jsonl-")
+    # Made-up delivery lines for the test: a BOM, a blank line and a cut line.
+    _write(folder, "t.jsonl", '﻿{"transaction_id": "T1", "amount": 1e3}\n\n{"transaction_id": "T2"\n')
+    lines = jsonl.read_delivered_lines(spark, folder)
+    got = sorted((r.line_no, r.line) for r in lines.collect())
+    assert [n for n, _ in got] == [1, 2, 3]
+    decoded = {r.line_no: (r.state, r.amount) for r in
+               jsonl.decode_lines(lines, R.RAW_TRANSACTION_COLUMNS).collect()}
+    assert decoded == {1: ("ok", "1e3"), 2: ("blank", None), 3: ("malformed", None)}
