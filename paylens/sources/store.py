@@ -87,11 +87,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job wrote in the same run (e.g. an emptied partition)."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
 
 def set_mtime(spark: SparkSession, path: str, mtime_ms: int) -> None:
     """Set a file's modification time (milliseconds since the epoch)."""
