@@ -94,7 +94,7 @@ TIME_SEGMENTS: tuple[tuple[int, int, str], ...] = (
 NIGHT = "Night"
 PEAK_SEGMENTS = ("Morning", "Evening")
 
-# Column contracts of the layers, in order.
+# Column layouts of the layers, in order.
 RAW_TRANSACTION_COLUMNS = (
     "transaction_id", "customer_id", "merchant_id", "amount", "currency",
     "transaction_timestamp", "payment_method", "transaction_status", "city",

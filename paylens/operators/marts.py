@@ -113,7 +113,7 @@ def _total_gmv():
     return F.when(F.count(F.lit(1)) > 0, M.gmv())
 
 
-# Column contracts of the marts, in order.
+# Column layouts of the marts, in order.
 MART_COLUMNS = {
     "merchants_mart": (
         "merchant_id", "merchant_name", "merchant_category", "merchant_city", "merchant_tier",

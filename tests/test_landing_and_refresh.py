@@ -173,7 +173,7 @@ def test_partitioned_gold_whole_table_equals_gold(spark):
     assert_same_rows(back, duck(SCALE), GOLD_FACT_SQL, cols)
 
 
-def test_mart_column_contracts(spark):
+def test_mart_column_layouts(spark):
     gold = jobs.gold_fact(spark, tables_dir(SCALE))
     for name, build in marts.MARTS.items():
         assert tuple(build(gold).columns) == marts.MART_COLUMNS[name]
