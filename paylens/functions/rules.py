@@ -103,7 +103,6 @@ RAW_TRANSACTION_COLUMNS = (
 RAW_MERCHANT_COLUMNS = (
     "merchant_id", "merchant_name", "merchant_category", "city", "merchant_tier",
 )
-LINEAGE_BRONZE = ("data_source", "layer", "ingested_at")
 TRANSACTION_BUSINESS_COLUMNS = (
     "transaction_id", "customer_id", "merchant_id", "amount",
     "transaction_currency", "transaction_timestamp", "payment_method",

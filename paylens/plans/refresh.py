@@ -218,8 +218,6 @@ MARTS_PUBLISH_SQL = " UNION ALL ".join(
     for n, (q, c) in _LAYER_SQL.items() if n in MART_NAMES
 )
 
-
-
 MART_CSV_EXPORT_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS mart_name, (SELECT count(*) FROM ({q})) AS rows, "
     f"'{','.join(marts.MART_COLUMNS[n])}' AS header"
