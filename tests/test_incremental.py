@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, tables_dir
@@ -52,10 +53,11 @@ def delivered(scale, prefix, fields):
     return pd.DataFrame(out, columns=["file_name", "line_no", *fields])
 
 
-def test_transaction_merge_applies_last_delivery(spark):
-    got = jobs.incremental_transaction_merge(spark, tables_dir(SCALE))
-    con = duck(SCALE)
-    con.register("delivered_raw", delivered(SCALE, "landing/transactions/", R.RAW_TRANSACTION_COLUMNS))
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_transaction_merge_applies_last_delivery(spark, scale):
+    got = jobs.incremental_transaction_merge(spark, tables_dir(scale))
+    con = duck(scale)
+    con.register("delivered_raw", delivered(scale, "landing/transactions/", R.RAW_TRANSACTION_COLUMNS))
     cols = ", ".join(R.TRANSACTION_BUSINESS_COLUMNS)
     sql = f"""WITH {CLEAN_LAYERS_SQL_CTES},
       d AS ({standardized_transactions_sql('delivered_raw', ['file_name', 'line_no'])}),
@@ -68,10 +70,11 @@ def test_transaction_merge_applies_last_delivery(spark):
     assert_same_rows(got, con, sql)
 
 
-def test_merchant_upsert_applies_last_delivery(spark):
-    got = jobs.incremental_merchant_upsert(spark, tables_dir(SCALE))
-    con = duck(SCALE)
-    con.register("delivered_raw", delivered(SCALE, "landing/merchants/", R.RAW_MERCHANT_COLUMNS))
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_merchant_upsert_applies_last_delivery(spark, scale):
+    got = jobs.incremental_merchant_upsert(spark, tables_dir(scale))
+    con = duck(scale)
+    con.register("delivered_raw", delivered(scale, "landing/merchants/", R.RAW_MERCHANT_COLUMNS))
     cols = ", ".join(R.MERCHANT_BUSINESS_COLUMNS)
     sql = f"""WITH {CLEAN_LAYERS_SQL_CTES},
       d AS ({standardized_merchants_sql('delivered_raw', ['file_name', 'line_no'])}),
