@@ -55,3 +55,33 @@ def test_best_copy_per_id_orders_by_arrival_then_content():
     out = next(dedup.best_copy_per_id(iter([rows])))
     got = {r.transaction_id: r.customer_id for r in out.itertuples()}
     assert got == {"T1": "C9", None: "C3"}
+
+
+def test_lateness_bound_is_inclusive_to_the_microsecond(spark):
+    import datetime as dt
+
+    import duckdb
+
+    ev = dt.datetime(2025, 6, 1, 10, 15, 0)
+    bound = dt.datetime(2025, 6, 1, 11, 0, 0) + dt.timedelta(days=7)
+    # Made-up deliveries: on time, exactly at the bound, just past it, and a
+    # later copy of an id already delivered.
+    rows = [
+        ("T1", "C1", "M1", "10", "inr", "2025-06-01 10:15:00", "upi", "success", "pune", "android", ev),
+        ("T2", "C1", "M1", "20", "inr", "2025-06-01 10:15:00", "upi", "failed", "pune", "android", bound),
+        ("T3", "C1", "M1", "30", "inr", "2025-06-01 10:15:00", "upi", "success", "pune", "android",
+         bound + dt.timedelta(microseconds=1)),
+        ("T1", "C9", "M1", "99", "inr", "2025-06-01 10:20:00", "upi", "success", "pune", "android",
+         ev + dt.timedelta(hours=1)),
+    ]
+    schema = ("transaction_id string, customer_id string, merchant_id string, amount string, currency string, "
+              "transaction_timestamp string, payment_method string, transaction_status string, city string, "
+              "device_type string, received_at timestamp")
+    folder = tempfile.mkdtemp(prefix="paylens-late-")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/payment_feed.parquet")
+    got = {tuple(r) for r in jobs.streaming_hourly_volume(spark, folder).collect()}
+    assert got == {(dt.datetime(2025, 6, 1, 10, 0), 2, 10.0, 1)}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW payment_feed AS SELECT * FROM read_parquet('{folder}/payment_feed.parquet/*.parquet')")
+    assert_same_rows(jobs.streaming_hourly_volume(spark, folder), con, hourly.STREAMING_HOURLY_VOLUME_SQL)
