@@ -236,13 +236,18 @@ def decode(tokens: DataFrame, tokenizer: str | None = None, ids_column: str = "t
     return tokens.mapInArrow(run, ", ".join([*fields, "decoded string"]))
 
 
-def token_digests(spark: SparkSession, tables: str) -> DataFrame:
-    """Encode and decode every document: token count and digests of the ids and
-    of the decoded text."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Per document the token count, digests of the ids (decimal, joined by one
+    space) and of the decoded text, and the tokens."""
     return decode(encode(docs)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
+
+
+def token_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document, decode it again and return digests of both."""
+    return tokenized(spark.read.parquet(f"{tables}/documents.parquet")).drop("token_ids")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.columns import slices
+from paylens.llm.columns import keyed_text, slices
 
 DIMENSIONS = 1024
 NGRAM = 3
@@ -109,36 +109,56 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
     return prototypes
 
 
-def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], text_column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (the cosine, 0 to 1).
+def _classifier(prototypes: dict[str, np.ndarray]):
+    """A function from texts to their languages and scores."""
+    languages = sorted(prototypes)
+    profile = np.array([prototypes[k] / (np.linalg.norm(prototypes[k]) or 1) for k in languages], dtype=np.float32)
+
+    def classify(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        if not languages or not texts:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        vectors, has_letter = text_vectors([t or "" for t in texts])
+        cosines = vectors @ profile.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
+        found = [languages[b] if ok else UNDETERMINED for b, ok in zip(cosines.argmax(axis=1), has_letter)]
+        return found, np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0.0)
+
+    return classify
+
+
+def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per input row: its id, ``lang_pred`` and ``score`` (the cosine, 0 to 1).
 
     A text that is null or has no letter gets ``und`` and 0, as does every text
     when no language was learned; of equal cosines the first language in
-    alphabetical order wins. Columns of these names are replaced."""
-    languages = sorted(prototypes)
-    profile = np.array([prototypes[k] / (np.linalg.norm(prototypes[k]) or 1) for k in languages], dtype=np.float32)
-    docs = docs.drop("lang_pred", "score")
-    columns = docs.columns
+    alphabetical order wins. Other columns are ignored."""
+    classify = _classifier(prototypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            named = batch.append_column("text", batch.column(text_column)) if text_column != "text" else batch
-            for whole in _in_runs(named):
-                texts = [t or "" for t in whole.column("text").to_pylist()]
-                found, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-                if languages and texts:
-                    vectors, has_letter = text_vectors(texts)
-                    cosines = vectors @ profile.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-                    best = cosines.argmax(axis=1)
-                    found = [languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter)]
-                    scores = np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0.0)
+            for part in _in_runs(batch):
+                found, scores = classify(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [*whole.columns[: len(columns)], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                    names=[*columns, "lang_pred", "score"],
+                    [part.column("key"), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                    names=["key", "lang_pred", "score"],
                 )
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return docs.mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double"]))
+    kind = docs.schema[id_column].dataType.simpleString()
+    rows = keyed_text(docs, id_column, text_column).mapInArrow(run, f"key {kind}, lang_pred string, score double")
+    return rows.withColumnRenamed("key", id_column)
+
+
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """``docs``, all columns, without the rows whose ``text`` :func:`predict`
+    gives no language."""
+    classify = _classifier(prototypes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _in_runs(batch):
+                found, _ = classify(part.column("text").to_pylist())
+                yield part.filter(pa.array([language != UNDETERMINED for language in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(id_column: str = "doc_id"):
@@ -150,4 +170,4 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Predict the language of every document; learn from three quarters of them."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     prototypes = learn(docs.where(~held_out()))
-    return predict(docs.select("doc_id", "text"), prototypes).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return predict(docs, prototypes).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
