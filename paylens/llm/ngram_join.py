@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 from paylens.llm.columns import keyed_text, likely_members, slices
 from paylens.llm.components import components
+from paylens.llm.words import SLICE, HashedWords
 from paylens.session import new_run_folder
 
 WORDS = 5
@@ -37,57 +37,17 @@ WORDS = 5
 PERCENT = 80
 # Hashes that one task of the counting step holds, about.
 HASHES_PER_GROUP = 2_000_000
-SLICE = 2_000_000
-
-
-@cache
-def _byte_values() -> tuple[np.ndarray, np.ndarray]:
-    """A random 64-bit value for each byte (A-Z as a-z), and which are white space."""
-    values = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
-    space = np.zeros(256, dtype=bool)
-    space[[0x20, *range(0x09, 0x0E)]] = True
-    return values, space
-
-
-@cache
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
-    base = 0x9E3779B97F4A7C15
-    return tuple(np.cumprod(np.full(count, b, dtype=np.uint64)) for b in (base, pow(base, -1, 2**64)))
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     """Of each text the sorted distinct 64-bit hashes of its shingles: every
     ``WORDS`` words in a row, or all words of a text that has fewer."""
-    encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b" ".join([*encoded, b""]), dtype=np.uint8)
-    ends = np.cumsum([len(t) + 1 for t in encoded])
-    values, space = _byte_values()
-    white = space[data]
-    after_white = np.concatenate([[True], white[:-1]])
-    starts = np.flatnonzero(~white & after_white)
-    # Words follow each other with one separator, whatever white space is between.
-    kept = ~(white & after_white)
-    place = np.cumsum(kept) - 1
-    power, inverse = _powers(1 << max(SLICE, len(data)).bit_length())
-    stream = values[data[kept]]
-    stream[white[kept]] = values[0x20]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(stream * power[: len(stream)])])
-    at = np.concatenate([place[starts], [len(stream)]])
-    first = np.searchsorted(starts, np.concatenate([[0], ends[:-1]]))
-    last = np.concatenate([first[1:], [len(starts)]])
+    words = HashedWords(texts)
     found = []
-    for begin, end in zip(first, last):
+    for begin, end in zip(words.first, words.last):
         width = min(WORDS, end - begin)
-        if not width:
-            found.append(np.zeros(0, np.uint64))
-            continue
-        low, high = at[begin : end - width + 1], at[begin + width : end + 1]
-        hashes = (sums[high] - sums[low]) * inverse[low]
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= np.uint64(0xD6E8FEB86659FD93)
-        found.append(np.unique(hashes ^ (hashes >> np.uint64(32))))
+        low, high = words.at[begin : end - width + 1], words.at[begin + width : end + 1]
+        found.append(np.unique(words.hashes(low, high)) if width else np.zeros(0, np.uint64))
     return found
 
 
