@@ -1,10 +1,10 @@
 """Exact deduplication of documents as a stream with state that never expires.
 
 Arriving documents are reduced to a digest, their id and the file that holds
-their content. A streaming aggregation keeps one state row per digest - how
-often the text came, the id that stays and where its content lies - in the
-disk-backed RocksDB store, with no watermark, so a copy is found however late
-it comes. Digests seen more than once are hits: their full texts are compared
+their content. Each micro-batch of the stream merges its arrivals into a keyed
+state table on disk: per digest how often the text came, the id that stays and
+where its content lies. Nothing expires, so a copy is found however late it
+comes. Digests seen more than once are hits: their full texts are compared
 before any row is called a copy. Only DataFrame operations run on the executors.
 """
 
@@ -15,47 +15,38 @@ from pyspark.sql import functions as F
 
 from paylens.session import new_run_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # Arrival records (about 100 bytes each) taken up by one micro-batch.
 BYTES_PER_BATCH = 64 * 2**30
 
+def _merge_into_state(folder: str):
+    """Write the state after a micro-batch as a version of its own: a batch
+    that runs again after a failure starts from the version before it."""
 
-def _store_batch(folder: str):
-    """A batch that is run again after a failure replaces its own rows."""
+    def merge(arrived: DataFrame, batch_id: int) -> None:
+        state = arrived.select("digest", F.col("key").alias("keep"), F.lit(1).cast("long").alias("copies"), "content")
+        if batch_id:
+            state = state.unionByName(arrived.sparkSession.read.parquet(f"{folder}/state/{batch_id - 1}"))
+        state.groupBy("digest").agg(
+            F.max("keep").alias("keep"), F.sum("copies").alias("copies"), F.max_by("content", "keep").alias("content")
+        ).write.mode("overwrite").parquet(f"{folder}/state/{batch_id}")
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    return merge
 
-    return store
 
-
-def _run_stream(spark: SparkSession, arrivals: str, folder: str) -> None:
-    """Bring the keyed state up to date with all arrivals."""
-    records = (
-        spark.readStream.schema(spark.read.parquet(arrivals).schema)
+def _run_stream(spark: SparkSession, arrivals: str, folder: str) -> DataFrame:
+    """Take up all arrivals and return the keyed state."""
+    schema = spark.read.parquet(arrivals).schema
+    stream = (
+        spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
         .parquet(arrivals)
+        .writeStream.foreachBatch(_merge_into_state(folder))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    state = records.groupBy("digest").agg(
-        F.max("key").alias("keep"), F.count("*").alias("copies"), F.max_by("content", "key").alias("content")
-    )
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        (
-            state.writeStream.outputMode("update")
-            .foreachBatch(_store_batch(f"{folder}/state"))
-            .option("checkpointLocation", f"{folder}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+    stream.awaitTermination()
+    return spark.read.parquet(f"{folder}/state/{stream.lastProgress['batchId']}")
 
 
 def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -75,18 +66,8 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows = docs.select(F.col(id_column).alias("key"), F.sha2(text, 256).alias("digest"), text.alias("text"))
     rows.select("key", "digest", F.input_file_name().alias("content")).write.parquet(f"{folder}/arrivals")
     arrivals = spark.read.parquet(f"{folder}/arrivals")
-    _run_stream(spark, f"{folder}/arrivals", folder)
-
-    # The counts and ids of a digest only grow, so its last state is the largest.
-    hits = (
-        spark.read.schema("digest string, keep " + docs.schema[id_column].dataType.simpleString() + ", copies long, content string")
-        .parquet(f"{folder}/state*")
-        .where("copies > 1")
-        .groupBy("digest")
-        .agg(F.max("keep").alias("keep"), F.max("copies").alias("copies"), F.max_by("content", "copies").alias("content"))
-    )
-    hits.write.parquet(f"{folder}/hits")
-    hits = spark.read.parquet(f"{folder}/hits")
+    state = _run_stream(spark, f"{folder}/arrivals", folder)
+    hits = state.where("copies > 1")
 
     # Full comparison: grouping by the text itself combines copies before the
     # shuffle, so one group may hold any share of the rows.
