@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.columns import likely_members
 from paylens.session import new_run_folder
 
 # Arrival records (about 100 bytes each) taken up by one micro-batch.
@@ -73,7 +74,7 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # shuffle, so one group may hold any share of the rows.
     different = F.raise_error(F.lit("two different texts share one SHA-256 digest"))
     same = (
-        rows.join(hits.select("digest"), "digest", "left_semi")
+        likely_members(rows, hits, "digest").join(hits.select("digest"), "digest", "left_semi")
         .groupBy("digest", "text").count()
         .groupBy("digest").agg(F.count("*").alias("texts"))
         .select("digest", F.when(F.col("texts") > 1, different.cast("boolean")).otherwise(True).alias("same"))
