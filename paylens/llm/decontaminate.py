@@ -90,6 +90,8 @@ class LeakFinder:
 
     def find(self, text: str | None) -> dict:
         """Items that occur in ``text`` within their budget, with their edits."""
+        if not len(self.automaton):
+            return {}
         text = normalized(text)
         begins: dict[Item, set[int]] = defaultdict(set)
         for last, (length, owners) in self.automaton.iter(text):
