@@ -124,9 +124,16 @@ def standardize_merchants(df: DataFrame) -> DataFrame:
 
 def dedup_raw_merchants(bronze: DataFrame) -> DataFrame:
     """One row per raw merchant id (exact text, NULL one group): the copy
-    smallest by name, category, city, tier on raw text, NULLs last."""
-    order = [F.col(c).asc_nulls_last() for c in ("merchant_name", "merchant_category", "city", "merchant_tier")]
-    return keep_first(bronze, ["merchant_id"], order)
+    smallest by name, category, city, tier on raw text, NULLs last.
+
+    An aggregate rather than a window: Spark then knows that ids are unique and
+    leaves out the merchant join where no merchant column is used."""
+    ordered = [x for c in ("merchant_name", "merchant_category", "city", "merchant_tier") for x in (F.col(c).isNull(), F.col(c))]
+    others = [c for c in bronze.columns if c != "merchant_id"]
+    first = F.min_by(F.struct(*others), F.struct(*(x.alias(f"o{n}") for n, x in enumerate(ordered))))
+    return bronze.groupBy("merchant_id").agg(first.alias("first")).select(
+        *(F.col("merchant_id") if c == "merchant_id" else F.col(f"first.{c}") for c in bronze.columns)
+    )
 
 
 def silver_merchants(bronze: DataFrame, transformed_at: Column | None = None) -> DataFrame:

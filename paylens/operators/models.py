@@ -210,16 +210,19 @@ def merchant_gmv_forecast(gold: DataFrame, days: int = FORECAST_DAYS, as_of: Col
     """Daily value forecast per merchant for the ``days`` days after ``as_of``
     (default: the end of regular activity): the merchant's mean daily value
     over the last four weeks (days without payments count as zero), scaled by
-    its weekday profile over the last eight weeks."""
+    its weekday profile over the last eight weeks. A merchant that has been
+    quiet for that long is forecast at zero."""
     daily = merchant_daily_gmv(gold)
     end = as_of if as_of is not None else regular_activity_end(gold)
     season_start = F.date_sub(end, 7 * SEASON_WEEKS - 1)
     level_start = F.date_sub(end, LEVEL_DAYS - 1)
-    recent = daily.filter((F.col("transaction_date") >= season_start) & (F.col("transaction_date") <= end))
-    level = recent.groupBy("merchant_id").agg(
+    history = daily.filter(F.col("transaction_date") <= end)
+    recent = history.filter(F.col("transaction_date") >= season_start)
+    level = history.groupBy("merchant_id").agg(
         (F.sum(F.when(F.col("transaction_date") >= level_start, F.col("gmv")).otherwise(0.0)) / LEVEL_DAYS)
         .alias("level"),
-        (F.sum("gmv") / (7 * SEASON_WEEKS)).alias("season_mean"),
+        (F.sum(F.when(F.col("transaction_date") >= season_start, F.col("gmv")).otherwise(0.0)) / (7 * SEASON_WEEKS))
+        .alias("season_mean"),
         F.count(F.lit(1)).alias("active_days"),
     )
     weekday = recent.groupBy("merchant_id", F.dayofweek("transaction_date").alias("dow")).agg(

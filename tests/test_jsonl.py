@@ -156,3 +156,10 @@ def test_delivered_lines_from_files_feed_the_decoder(spark):
     decoded = {r.line_no: (r.state, r.amount) for r in
                jsonl.decode_lines(lines, R.RAW_TRANSACTION_COLUMNS).collect()}
     assert decoded == {1: ("ok", "1e3"), 2: ("blank", None), 3: ("malformed", None)}
+
+
+def test_deep_and_nested_values():
+    assert jsonl.decode_line("[" * 200_000) == (jsonl.MALFORMED, None)
+    state, found = jsonl.decode_line('{"a": {"b": 1.50, "c": [1e3, "x", null]}}')
+    assert state == jsonl.WELL_FORMED
+    assert jsonl._as_text(found["a"]) == '{"b": 1.50, "c": [1e3, "x", null]}'

@@ -61,3 +61,14 @@ def test_forecast_tracks_held_out_month(spark):
                          & (F.col("transaction_status") == "Success")
                          & (F.col("merchant_id") != "Unknown Merchant")).agg(F.sum("amount")).first()[0]
     assert abs(predicted - actual) <= 0.35 * actual, (predicted, actual)
+
+
+def test_quiet_merchant_is_forecast(spark):
+    """A merchant without payments for three months still gets its thirty days."""
+    rows = [("M1", "2026-01-05", 10.0, "Success"), ("M2", "2026-04-20", 28.0, "Success"), ("M2", "2026-04-27", 28.0, "Success")]
+    gold = spark.createDataFrame(rows, "merchant_id string, day string, amount double, transaction_status string")
+    gold = gold.withColumn("transaction_date", F.to_date("day"))
+    found = models.merchant_gmv_forecast(gold, as_of=F.lit("2026-04-30").cast("date")).collect()
+    by_merchant = {m: [r.forecast_gmv for r in found if r.merchant_id == m] for m in ("M1", "M2")}
+    assert [len(v) for v in by_merchant.values()] == [30, 30]
+    assert sum(by_merchant["M1"]) == 0 < sum(by_merchant["M2"])
