@@ -35,6 +35,9 @@ from paylens.session import new_run_folder
 WORDS = 5
 # Linked when 100 * intersection >= PERCENT * union.
 PERCENT = 80
+# Turns in which sets are compared with a leader. More turns leave fewer pairs to
+# compare one by one; the result is the same.
+LEADER_TURNS = 2
 # Hashes that one task of the counting step holds, about.
 HASHES_PER_GROUP = 2_000_000
 
@@ -148,31 +151,37 @@ def _rare_index(sets: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(index: DataFrame) -> DataFrame:
-    """For each set the leader it shares most lists with: a list's leader is its
-    smallest key."""
-    lead = index.groupBy("hash").agg(F.min(F.struct("key", "n")).alias("lead"))
-    size = F.col("lead.n")
-    near = (100 * F.least("n", size) >= PERCENT * F.greatest("n", size)) & (F.col("key") != F.col("lead.key"))
-    shared = index.join(lead, "hash").where(near).groupBy("key", F.col("lead.key").alias("leader")).count()
+def _contested(index: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The entries of lists with sets of more than one component, with their
+    component (``label``) and the one that has most sets in the list (``largest``)."""
+    if labels is None:
+        index = index.withColumn("label", F.col("key"))
+    else:
+        index = index.join(labels, F.col("key") == F.col("node"), "left").withColumn("label", F.coalesce("component", "key"))
+    largest = (
+        index.groupBy("hash", "label").count().groupBy("hash")
+        .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
+        .where("labels > 1").drop("labels")
+    )
+    return index.select("hash", "key", "n", "place", "label").join(largest, "hash")
+
+
+def _leaders(index: DataFrame, turn: int) -> DataFrame:
+    """For each set outside a list's largest component the leader it shares most
+    lists with: one set of that component, another one each turn."""
+    inside = index.where("label = largest")
+    lead = inside.groupBy("hash").agg(F.min_by(F.struct("key", "n"), F.struct(F.xxhash64("key", F.lit(turn)), "key")).alias("lead"))
+    near = 100 * F.least("n", F.col("lead.n")) >= PERCENT * F.greatest("n", F.col("lead.n"))
+    shared = index.where("label != largest").join(lead, "hash").where(near).groupBy("key", F.col("lead.key").alias("leader")).count()
     return shared.groupBy(F.col("key").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
 
 
-def _open_pairs(index: DataFrame, labels: DataFrame) -> DataFrame:
+def _open_pairs(index: DataFrame) -> DataFrame:
     """Pairs in one list that may link and are in different components.
 
     Of such a pair at least one is outside the list's largest component, so
     only those outside look for partners."""
-    block = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)) + 1e-9)
-    index = index.join(labels, F.col("key") == F.col("node"), "left").select(
-        "hash", "key", "n", "place", F.coalesce("component", "key").alias("label"), block.alias("block")
-    )
-    largest = (
-        index.groupBy("hash", "label").count().groupBy("hash")
-        .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
-        .where("labels > 1").drop("labels")
-    )
-    index = index.join(largest, "hash")
+    index = index.withColumn("block", F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)) + 1e-9))
     outside = index.where("label != largest").select(
         "hash", F.explode(F.array(*(F.col("block") + d for d in (-1, 0, 1)))).alias("block"),
         *(F.col(c).alias(f"a_{c}") for c in ("key", "n", "place", "label")),
@@ -218,11 +227,13 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = stored(texts.mapInArrow(_full_sets, f"key {kind}, hashes array<long>").dropDuplicates(["key"]), "sets")
 
     index = stored(_rare_index(sets), "index")
-    led = stored(_linked(_leaders(index), sets), "led")
-    labels = components(led, f"{folder}/led-components")
-    rest = _linked(_open_pairs(index, labels), sets)
-    links = stored(led.unionAll(rest), "links")
-    labels = components(links, f"{folder}/components")
+    links, labels = None, None
+    for turn in range(LEADER_TURNS):
+        led = stored(_linked(_leaders(_contested(index, labels), turn), sets), f"led-{turn}")
+        links = led if links is None else links.unionAll(led)
+        labels = components(links, f"{folder}/components-{turn}")
+    rest = stored(_linked(_open_pairs(_contested(index, labels)), sets), "rest")
+    labels = components(links.unionAll(rest), f"{folder}/components")
 
     answers = stored(
         firsts.join(labels, F.col("first") == F.col("node"), "left").select("set_id", F.coalesce("component", "first").alias("component")),
