@@ -147,7 +147,7 @@ def _rare_index(sets: DataFrame) -> DataFrame:
     return (
         ordered.withColumn("least", least).where("size(shared) >= least")
         .select("key", "n", (F.col("n") - F.size("shared")).alias("alone"), F.posexplode(rare).alias("at", "item"))
-        .select(F.col("item.hash").alias("hash"), "key", "n", (F.col("alone") + F.col("at")).alias("place"))
+        .select(F.col("item.hash").alias("hash"), "key", "n", "alone", (F.col("alone") + F.col("at")).alias("place"))
     )
 
 
@@ -159,18 +159,20 @@ def _contested(index: DataFrame, labels: DataFrame | None) -> DataFrame:
     else:
         index = index.join(labels, F.col("key") == F.col("node"), "left").withColumn("label", F.coalesce("component", "key"))
     largest = (
-        index.groupBy("hash", "label").count().groupBy("hash")
-        .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
+        index.groupBy("hash", "label").agg(F.count("*").alias("sets"), (-F.min("alone")).alias("central")).groupBy("hash")
+        .agg(F.max_by("label", F.struct("sets", "central", "label")).alias("largest"), F.count("*").alias("labels"))
         .where("labels > 1").drop("labels")
     )
-    return index.select("hash", "key", "n", "place", "label").join(largest, "hash")
+    return index.select("hash", "key", "n", "alone", "place", "label").join(largest, "hash")
 
 
 def _leaders(index: DataFrame, turn: int) -> DataFrame:
     """For each set outside a list's largest component the leader it shares most
-    lists with: one set of that component, another one each turn."""
+    lists with: one set of that component, first the one with the fewest
+    shingles of its own, as the others differ least from it, then any."""
+    order = F.col("alone") if turn == 0 else F.xxhash64("key", F.lit(turn))
     inside = index.where("label = largest")
-    lead = inside.groupBy("hash").agg(F.min_by(F.struct("key", "n"), F.struct(F.xxhash64("key", F.lit(turn)), "key")).alias("lead"))
+    lead = inside.groupBy("hash").agg(F.min_by(F.struct("key", "n"), F.struct(order, "key")).alias("lead"))
     near = 100 * F.least("n", F.col("lead.n")) >= PERCENT * F.greatest("n", F.col("lead.n"))
     shared = index.where("label != largest").join(lead, "hash").where(near).groupBy("key", F.col("lead.key").alias("leader")).count()
     return shared.groupBy(F.col("key").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
