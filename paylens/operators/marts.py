@@ -19,6 +19,16 @@ from paylens.operators.enrich import GOLD_SQL_CTES
 MERCHANT_KEYS = ["merchant_id", "merchant_name", "merchant_category", "merchant_city", "merchant_tier"]
 
 
+def mart_order(name: str) -> list:
+    """The columns that a mart of several rows is sorted by."""
+    return {
+        "merchants_mart": MERCHANT_KEYS,
+        "customers_mart": [F.col("customer_id").asc_nulls_first()],
+        "payment_behavior_mart": ["payment_method", "time_segment"],
+        "transaction_trend_mart": [F.col("transaction_date").desc_nulls_last()],
+    }[name]
+
+
 def merchants_mart(gold: DataFrame) -> DataFrame:
     """Per-merchant performance."""
     n = M.n()
@@ -36,7 +46,7 @@ def merchants_mart(gold: DataFrame) -> DataFrame:
             M.uniq("customer_id").alias("unique_customers"),
             M.most_frequent("transaction_hour").alias("peak_transaction_hour"),
         )
-        .orderBy(*MERCHANT_KEYS)
+        .orderBy(*mart_order("merchants_mart"))
     )
 
 
@@ -55,7 +65,7 @@ def customers_mart(gold: DataFrame) -> DataFrame:
             M.count_where(F.col("amount_bucket") == R.HIGH_VALUE_BUCKET).alias("high_value_transaction_count"),
             M.most_frequent("merchant_category").alias("merchant_category_preference"),
         )
-        .orderBy(F.col("customer_id").asc_nulls_first())
+        .orderBy(*mart_order("customers_mart"))
     )
 
 
@@ -70,7 +80,7 @@ def payment_behavior_mart(gold: DataFrame) -> DataFrame:
             M.pct(M.count_where(M.status_is(R.FAILED)), n).alias("failure_rate"),
             M.mean("amount").alias("avg_transaction_amount"),
         )
-        .orderBy("payment_method", "time_segment")
+        .orderBy(*mart_order("payment_behavior_mart"))
     )
 
 
@@ -88,7 +98,7 @@ def transaction_trend_mart(gold: DataFrame) -> DataFrame:
             M.uniq("merchant_id").alias("unique_merchants"),
             M.count_where(F.col("is_peak_hour")).alias("peak_hour_volume"),
         )
-        .orderBy(F.col("transaction_date").desc_nulls_last())
+        .orderBy(*mart_order("transaction_trend_mart"))
     )
 
 

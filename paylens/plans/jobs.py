@@ -1,9 +1,9 @@
 """Job entry points: each takes a SparkSession and the folder holding the raw
 feed tables, and returns the job's result as a lazy DataFrame.
 
-The clean and enriched layers are declared here from the raw feeds, so every
-job reads the whole delivered tables and its work grows with them. Jobs that
-store tables write below the session's shared folder (``spark.checkpoint.dir``).
+The clean and enriched layers and the marts are stored once for each state of
+the feeds; jobs read the layer they need and build it first where it is missing.
+All tables lie below the session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from paylens.functions import rules as R
 from paylens.operators import (
     affinity,
     approx,
-    cleaning,
     customers,
     dashboard,
     enrich,
@@ -35,77 +34,71 @@ from paylens.streaming import dedup, hourly, replay
 
 # --- layers -----------------------------------------------------------------
 
-def bronze_transactions_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
-    return cleaning.stamp_bronze(feeds.raw_transactions(spark, tables_dir))
-
-
-def bronze_merchants_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
-    return cleaning.stamp_bronze(feeds.merchant_feed(spark, tables_dir))
-
-
 def silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean transactions: standardized, validated, one row per transaction id."""
-    return cleaning.silver_transactions(bronze_transactions_frame(spark, tables_dir))
+    return refresh.stored_layer(spark, tables_dir, "silver_transactions")
 
 
 def silver_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean merchants: deduplicated by raw id, standardized, missing id dropped."""
-    return cleaning.silver_merchants(bronze_merchants_frame(spark, tables_dir))
+    return refresh.stored_layer(spark, tables_dir, "silver_merchants")
 
 
 def gold_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30-column enriched transaction fact."""
-    return enrich.gold_fact(silver_transactions(spark, tables_dir), silver_merchants(spark, tables_dir))
+    return refresh.stored_layer(spark, tables_dir, "gold_transactions")
 
 
 # --- marts ------------------------------------------------------------------
 
+def _sorted_mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return refresh.stored_layer(spark, tables_dir, name).orderBy(*marts.mart_order(name))
+
+
 def merchants_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.merchants_mart(gold_fact(spark, tables_dir))
+    return _sorted_mart(spark, tables_dir, "merchants_mart")
 
 
 def customers_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.customers_mart(gold_fact(spark, tables_dir))
+    return _sorted_mart(spark, tables_dir, "customers_mart")
 
 
 def payment_behavior_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.payment_behavior_mart(gold_fact(spark, tables_dir))
+    return _sorted_mart(spark, tables_dir, "payment_behavior_mart")
 
 
 def transaction_trend_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.transaction_trend_mart(gold_fact(spark, tables_dir))
+    return _sorted_mart(spark, tables_dir, "transaction_trend_mart")
 
 
 def executive_kpi_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.executive_kpi_mart(gold_fact(spark, tables_dir))
+    return refresh.stored_layer(spark, tables_dir, "executive_kpi_mart")
 
 
 # --- dashboard --------------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.kpi_cards(executive_kpi_mart(spark, tables_dir))
+    return dashboard.kpi_cards(refresh.stored_layer(spark, tables_dir, "executive_kpi_mart"))
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.monthly_trend(transaction_trend_mart(spark, tables_dir))
+    return dashboard.monthly_trend(refresh.stored_layer(spark, tables_dir, "transaction_trend_mart"))
 
 
 def payment_method_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.payment_method_ranking(payment_behavior_mart(spark, tables_dir))
+    return dashboard.payment_method_ranking(refresh.stored_layer(spark, tables_dir, "payment_behavior_mart"))
 
 
 def failure_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.failure_rate_by_segment(payment_behavior_mart(spark, tables_dir))
+    return dashboard.failure_rate_by_segment(refresh.stored_layer(spark, tables_dir, "payment_behavior_mart"))
 
 
 def merchant_category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.merchant_category_ranking(merchants_mart(spark, tables_dir))
+    return dashboard.merchant_category_ranking(refresh.stored_layer(spark, tables_dir, "merchants_mart"))
 
 
 def volume_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.volume_by_segment(payment_behavior_mart(spark, tables_dir))
+    return dashboard.volume_by_segment(refresh.stored_layer(spark, tables_dir, "payment_behavior_mart"))
 
 
 # --- data quality -------------------------------------------------------------
@@ -213,7 +206,7 @@ def merchant_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_merchants_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.top_merchants_per_category(merchants_mart(spark, tables_dir))
+    return slices.top_merchants_per_category(refresh.stored_layer(spark, tables_dir, "merchants_mart"))
 
 
 def amount_percentiles_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,16 +304,10 @@ def stratified_sample_by_method(spark: SparkSession, tables_dir: str) -> DataFra
 # --- landing, refresh and hand-off ------------------------------------------------
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land both raw feeds unchanged as bronze tables (each write replaces the
-    table) and return the stored bronze transactions."""
-    prepare(spark)
-    root = new_run_folder(spark, "bronze")
-    ingested_at = F.current_timestamp()
-    tx = cleaning.stamp_bronze(feeds.raw_transactions(spark, tables_dir), ingested_at)
-    merchants = cleaning.stamp_bronze(feeds.merchant_feed(spark, tables_dir), ingested_at)
-    store.write_table(tx, f"{root}/bronze_transactions")
-    store.write_table(merchants, f"{root}/bronze_merchants")
-    return store.read_table(spark, f"{root}/bronze_transactions")
+    """Land both raw feeds unchanged as bronze tables, under one ingest time, and
+    return the stored bronze transactions."""
+    refresh.stored_layer(spark, tables_dir, "bronze_merchants")
+    return refresh.stored_layer(spark, tables_dir, "bronze_transactions")
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,21 +327,15 @@ def refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def marts_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the five marts from one gold fact under one root."""
-    prepare(spark)
-    root = new_run_folder(spark, "marts")
-    store.write_table(gold_fact(spark, tables_dir), f"{root}/gold_transactions")
-    gold = store.read_table(spark, f"{root}/gold_transactions")
-    return refresh.publish_marts(spark, gold, root)
+    """Publish the five marts from the stored gold fact under one root, each in
+    place of what was published before."""
+    root = f"{refresh.layers_root(spark, tables_dir)}/published"
+    return refresh.publish_marts(spark, gold_fact(spark, tables_dir), root)
 
 
 def mart_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the five marts as headed CSV folders for the BI tool."""
-    prepare(spark)
-    root = new_run_folder(spark, "marts-csv")
-    store.write_table(gold_fact(spark, tables_dir), f"{root}/gold_transactions")
-    gold = store.read_table(spark, f"{root}/gold_transactions")
-    return refresh.export_marts_csv(spark, gold, root)
+    return refresh.export_marts_csv(spark, gold_fact(spark, tables_dir), new_run_folder(spark, "marts-csv"))
 
 
 def mart_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,7 +509,7 @@ def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means behaviour segments of customers."""
-    return models.kmeans_segments(models.segment_features(customers_mart(spark, tables_dir)))
+    return models.kmeans_segments(models.segment_features(refresh.stored_layer(spark, tables_dir, "customers_mart")))
 
 
 def merchant_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

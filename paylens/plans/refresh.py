@@ -6,12 +6,17 @@ after its table's write committed, so a refresh that stopped - between
 stages or in the middle of a write - is resumed by running it again on the
 same root: recorded stages are reused, an unfinished stage is redone from its
 stored input, and no stage ever reads a table whose write did not commit.
-Lineage times are fixed per run and kept across a resume.
+Lineage times are fixed per run and kept across a resume. A run ends when the
+feeds change: the next one redoes every stage and replaces its table.
+
+Jobs that need one layer or mart read it with ``stored_layer``, which keeps one
+such root per feed folder and builds only the stages that are missing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.operators import cleaning, enrich, marts
-from paylens.session import prepare
+from paylens.session import prepare, shared_root
 from paylens.sources import csv_export, feeds, store
 
 STAGE_LOG = "_stages"
 RUN_RECORD = "_run.json"
 MART_NAMES = tuple(marts.MARTS)
+# The stored tables that each stage after the first reads.
+STAGE_INPUTS = {
+    "silver_transactions": ["bronze_transactions"],
+    "silver_merchants": ["bronze_merchants"],
+    "gold_transactions": ["silver_transactions", "silver_merchants"],
+} | {name: ["gold_transactions"] for name in MART_NAMES}
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -55,61 +66,60 @@ class PublishFailed(RuntimeError):
         self.failures = failures
 
 
-def _run_times(spark: SparkSession, root: str) -> dict[str, dt.datetime]:
-    """Lineage times of the run at ``root``, created on first use."""
-    path = f"{root}/{RUN_RECORD}"
+def run_time(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """When the run at ``root`` began: its lineage time, and what its stages are
+    recorded under. A new run begins if there is none or the feeds have changed."""
+    path, feeds_now = f"{root}/{RUN_RECORD}", feeds.feeds_state(spark, tables_dir)
     record = store.read_json(spark, path)
-    if record is None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
-        record = {"ingested_at": now, "transformed_at": now, "enriched_at": now}
+    if record is None or record["feeds"] != feeds_now:
+        began = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+        record = {"began": began, "feeds": feeds_now}
         store.write_json(spark, path, record)
-    return {k: dt.datetime.fromisoformat(v) for k, v in record.items()}
-
-
-def _lit_ts(value: dt.datetime):
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp")
+    return record["began"]
 
 
-def stage_record(spark: SparkSession, root: str, name: str) -> dict | None:
+def stage_record(spark: SparkSession, root: str, name: str, began: str) -> dict | None:
+    """What the run that began then recorded of a stage, if it was completed."""
     record = store.read_json(spark, f"{root}/{STAGE_LOG}/{name}.json")
-    if record is None or not store.is_complete(spark, f"{root}/{name}"):
+    if record is None or record["run"] != began or not store.is_complete(spark, f"{root}/{name}"):
         return None
     return record
 
 
-def run_stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> dict:
-    """Write one stage's table unless a completed record of it exists."""
-    done = stage_record(spark, root, name)
+def run_stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame], began: str) -> dict:
+    """Write one stage's table unless this run has completed it."""
+    done = stage_record(spark, root, name, began)
     if done is not None:
         return done
     df = build()
     path = f"{root}/{name}"
     store.write_table(df, path)
     written = store.read_table(spark, path)
-    record = {"table_name": name, "row_count": written.count(), "column_count": len(written.columns)}
+    record = {"run": began, "table_name": name, "row_count": written.count(), "column_count": len(written.columns)}
     store.write_json(spark, f"{root}/{STAGE_LOG}/{name}.json", record)
     return record
 
 
-def refresh_stages(spark: SparkSession, tables_dir: str, root: str) -> list[tuple[str, Callable[[], DataFrame]]]:
+def refresh_stages(
+    spark: SparkSession, tables_dir: str, root: str, began: str
+) -> list[tuple[str, Callable[[], DataFrame]]]:
     """The ordered stages of a refresh and how each builds its table."""
-    times = _run_times(spark, root)
+    time = F.lit(began).cast("timestamp")
 
     def table(name: str) -> DataFrame:
         return store.read_table(spark, f"{root}/{name}")
 
     stages: list[tuple[str, Callable[[], DataFrame]]] = [
         ("bronze_transactions",
-         lambda: cleaning.stamp_bronze(feeds.raw_transactions(spark, tables_dir), _lit_ts(times["ingested_at"]))),
+         lambda: cleaning.stamp_bronze(feeds.raw_transactions(spark, tables_dir), time)),
         ("bronze_merchants",
-         lambda: cleaning.stamp_bronze(feeds.merchant_feed(spark, tables_dir), _lit_ts(times["ingested_at"]))),
+         lambda: cleaning.stamp_bronze(feeds.merchant_feed(spark, tables_dir), time)),
         ("silver_transactions",
-         lambda: cleaning.silver_transactions(table("bronze_transactions"), _lit_ts(times["transformed_at"]))),
+         lambda: cleaning.silver_transactions(table("bronze_transactions"), time)),
         ("silver_merchants",
-         lambda: cleaning.silver_merchants(table("bronze_merchants"), _lit_ts(times["transformed_at"]))),
+         lambda: cleaning.silver_merchants(table("bronze_merchants"), time)),
         ("gold_transactions",
-         lambda: enrich.gold_fact(table("silver_transactions"), table("silver_merchants"),
-                                  _lit_ts(times["enriched_at"]))),
+         lambda: enrich.gold_fact(table("silver_transactions"), table("silver_merchants"), time)),
     ]
     for mart_name, build in marts.MARTS.items():
         stages.append((mart_name, lambda build=build: build(table("gold_transactions"))))
@@ -121,14 +131,39 @@ def full_refresh(spark: SparkSession, tables_dir: str, root: str, stop_after: st
     ``stop_after`` ends the run after the named stage, leaving it resumable."""
     prepare(spark)
     report = []
-    for name, build in refresh_stages(spark, tables_dir, root):
-        record = run_stage(spark, root, name, build)
+    began = run_time(spark, tables_dir, root)
+    for name, build in refresh_stages(spark, tables_dir, root, began):
+        record = run_stage(spark, root, name, build, began)
         report.append((record["table_name"], int(record["row_count"]), int(record["column_count"])))
         if name == stop_after:
             raise StoppedEarly(name)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def layers_root(spark: SparkSession, tables_dir: str) -> str:
+    """The folder that holds the layers and marts of one feed folder."""
+    return f"{shared_root(spark)}/paylens/layers/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def stages_for(name: str) -> set[str]:
+    """A stage and all stages before it that its table is built from."""
+    return {name}.union(*(stages_for(source) for source in STAGE_INPUTS.get(name, [])))
+
+
+def stored_layer(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The stored table of one layer or mart, as of the feeds' present files.
+
+    Stages that are missing, or older than the feeds, are run first and replace
+    their tables; a table read before then has to be read again."""
+    prepare(spark)
+    root = layers_root(spark, tables_dir)
+    began = run_time(spark, tables_dir, root)
+    for stage, build in refresh_stages(spark, tables_dir, root, began):
+        if stage in stages_for(name):
+            run_stage(spark, root, stage, build, began)
+    return store.read_table(spark, f"{root}/{name}")
+
+
 def publish_marts(spark: SparkSession, gold: DataFrame, root: str,
                   builders: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
     """Write each mart under ``root``; try every mart, then report. Raises

@@ -8,6 +8,7 @@ Spark prunes the Parquet scan to them and pushes filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.functions import rules as R
@@ -47,6 +48,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def feeds_state(spark: SparkSession, tables_dir: str) -> str:
+    """A text that changes when a file of the payment or merchant feed is added,
+    removed or replaced. Spark lists the files; it does not read them."""
+    paths = [table_path(tables_dir, name) for name in (PAYMENT_FEED, MERCHANT_FEED)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mark"),
+    ).first()
+    return f"{found.files} files, {found.bytes} bytes, {found.mark}"
+
+
 def payment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw transactions: ten text columns plus the delivery time ``received_at``."""
     return read_table(spark, tables_dir, PAYMENT_FEED)

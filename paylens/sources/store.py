@@ -12,9 +12,13 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 FORMAT = "parquet"
 SUCCESS_MARKER = "_SUCCESS"
+# The columns of a table, kept beside its files: a table without rows may have
+# no file to read them from.
+COLUMNS_RECORD = "_columns.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,13 +43,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    write_json(df.sparkSession, f"{path.rstrip('/')}/{COLUMNS_RECORD}", df.schema.jsonValue())
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a complete table; refuse a folder whose write did not finish."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no complete table at {path}")
-    return spark.read.format(FORMAT).load(path)
+    columns = read_json(spark, f"{path.rstrip('/')}/{COLUMNS_RECORD}")
+    reader = spark.read.format(FORMAT)
+    return (reader if columns is None else reader.schema(StructType.fromJson(columns))).load(path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
