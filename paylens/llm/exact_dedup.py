@@ -74,8 +74,7 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # shuffle, so one group may hold any share of the rows.
     different = F.raise_error(F.lit("two different texts share one SHA-256 digest"))
     same = (
-        likely_members(rows, hits, "digest").join(hits.select("digest"), "digest", "left_semi")
-        .groupBy("digest", "text").count()
+        likely_members(rows, hits, "digest").groupBy("digest", "text").count()
         .groupBy("digest").agg(F.count("*").alias("texts"))
         .select("digest", F.when(F.col("texts") > 1, different.cast("boolean")).otherwise(True).alias("same"))
     )
