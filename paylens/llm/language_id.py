@@ -22,6 +22,8 @@ from paylens.llm.columns import keyed_text, slices
 DIMENSIONS = 1024
 NGRAM = 3
 SEED = 20
+# Unicode keeps letters in its first four planes only.
+LETTERS_END = 0x40000
 # Labelled texts taken from each language at most, on average: the prototypes
 # change little beyond this many.
 TEXTS_PER_LANGUAGE = 2_000
@@ -30,9 +32,9 @@ UNDETERMINED = "und"
 
 @cache
 def letter_symbols() -> np.ndarray:
-    """Symbol of each code point up to U+FFFF: its lower-case letter, or 0 for
-    what is no letter."""
-    return np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(0x10000)], dtype=np.uint16)
+    """Symbol of each code point: its lower-case letter, or 0 for what is no
+    letter. The last entry stands for all code points above it, which hold none."""
+    return np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(LETTERS_END + 1)], dtype=np.uint32)
 
 
 @cache
@@ -50,7 +52,7 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer("\0".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     owner = np.repeat(np.arange(len(texts)), lengths)
-    symbols = letter_symbols()[points[1:] & 0xFFFF]
+    symbols = letter_symbols()[np.minimum(points[1:], LETTERS_END)]
     ends = np.cumsum(lengths) - 1
     kept = (symbols > 0) | np.concatenate([[True], symbols[:-1] > 0])
     kept[ends] = True

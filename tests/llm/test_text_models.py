@@ -22,9 +22,9 @@ def test_held_out_languages(spark, corpus, documents):
     prototypes = language_id.learn(corpus.where(~language_id.held_out()))
     found = language_id.predict(corpus.where(language_id.held_out()), prototypes).join(corpus, "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
-    odd = documents([(1, None), (2, ""), (3, "12 !?"), (4, "the and of that with")])
+    odd = documents([(1, None), (2, ""), (3, "12 !?"), (4, "the and of that with"), (5, "🤔 🦀")])
     got = {r.doc_id: (r.lang_pred, r.score > 0) for r in language_id.predict(odd, prototypes).collect()}
-    assert got == {1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("en", True)}
+    assert got == {1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("en", True), 5: ("und", False)}
     assert [r.doc_id for r in language_id.keep_identified(odd, prototypes).collect()] == [4]
     assert language_id.learn(documents([]).withColumn("lang", F.lit("en"))) == {}
     assert {r.lang_pred for r in language_id.predict(odd, {}).collect()} == {"und"}
