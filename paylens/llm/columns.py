@@ -10,13 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Bytes of rows that Spark hands to a Python worker at once, about.
+BATCH_BYTES = 8_000_000
+
+
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that limits Arrow batches by size: how much a
+    worker holds must not depend on how long the texts are."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def keyed_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The two columns an operator reads, as ``key`` and ``text`` (null: empty).
 
     Any other column is left behind, so extra columns never clash with the
     names an operator returns.
     """
-    return docs.select(
+    return small_batches(docs).select(
         F.col(id_column).alias("key"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")
     )
 

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.columns import keyed_text
+from paylens.llm.columns import keyed_text, small_batches
 
 # Edits allowed per letter of an item.
 ERROR_RATE = 0.08
@@ -174,7 +174,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERRO
         return run
 
     for items in _passes(benchmark, "item_id", "text"):
-        docs = docs.mapInArrow(keep(items), docs.schema)
+        docs = small_batches(docs).mapInArrow(keep(items), docs.schema)
     return docs
 
 

@@ -179,7 +179,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), texts], names=[*names, "text"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in others]
-    return pages.mapInArrow(run, ", ".join([*fields, "text string"]))
+    return small_batches(pages).mapInArrow(run, ", ".join([*fields, "text string"]))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.columns import keyed_text, slices
+from paylens.llm.columns import keyed_text, slices, small_batches
 
 DIMENSIONS = 1024
 NGRAM = 3
@@ -80,7 +80,7 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for part in slices(batch, "text", 1_000_000):
+    for part in slices(batch, "text", 500_000):
         yield from (part.slice(at, 500) for at in range(0, len(part), 500))
 
 
@@ -88,7 +88,7 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
     """The prototype of each language in ``labelled``, from about
     ``TEXTS_PER_LANGUAGE`` texts of each, chosen by a hash of the text. Rows
     without a language or text are left out."""
-    rows = labelled.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text")).dropna()
+    rows = small_batches(labelled).select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text")).dropna()
     shares = rows.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count("*")).alias("share"))
     chosen = rows.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
 
@@ -160,7 +160,7 @@ def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataF
                 found, _ = classify(part.column("text").to_pylist())
                 yield part.filter(pa.array([language != UNDETERMINED for language in found], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return small_batches(docs).mapInArrow(run, docs.schema)
 
 
 def held_out(id_column: str = "doc_id"):

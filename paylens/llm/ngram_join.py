@@ -40,6 +40,8 @@ PERCENT = 80
 LEADER_TURNS = 2
 # Hashes that one task of the counting step holds, about.
 HASHES_PER_GROUP = 2_000_000
+# Hashes that a task gathers before it deals them into groups, about.
+HASHES_HELD = 500_000
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
@@ -98,7 +100,7 @@ def _smallest_hashes(groups: int):
                     first = one[: len(one) - least_shared(len(one)) + -(-len(one) // 10)]
                     hashes.append(first), ids.append(np.full(len(first), set_id))
                     held += len(first)
-            if held > HASHES_PER_GROUP:
+            if held > HASHES_HELD:
                 yield deal(hashes, ids)
                 hashes, ids, held, seen = [], [], 0, set()
         if held:

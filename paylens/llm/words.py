@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
-SLICE = 2_000_000
+SLICE = 1_000_000
 
 
 @cache
@@ -19,7 +19,7 @@ def _byte_values() -> tuple[np.ndarray, np.ndarray]:
     return values, space
 
 
-@cache
+@lru_cache(maxsize=2)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2**64."""
     base = 0x9E3779B97F4A7C15
