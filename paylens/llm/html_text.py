@@ -18,6 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.columns import small_batches
+
 # Elements without readable text.
 SKIPPED = "script style noscript template textarea select button iframe object svg math canvas video audio head title".split()
 # Elements that do not end a block.
