@@ -442,9 +442,9 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     lines = feeds.feed_lines(spark, tables_dir)
     applied_tx, replaced_tx = incremental.merge_transactions(spark, tx_root, lines)
-    applied_m, _ = incremental.merge_merchants(spark, m_root, lines)
+    changed_m = incremental.changed_merchants(*incremental.merge_merchants(spark, m_root, lines))
     new_tx, new_m = incremental.read_keyed(spark, tx_root), incremental.read_keyed(spark, m_root)
-    dates = incremental.touched_dates(replaced_tx, applied_tx, new_tx, applied_m)
+    dates = incremental.touched_dates(replaced_tx, applied_tx, new_tx, changed_m)
     incremental.refresh_gold_dates(spark, gold_path, new_tx, new_m, dates)
     gold = store.read_table(spark, gold_path)
     return gold.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("transactions"), M.gmv().alias("gmv"))
@@ -452,13 +452,16 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streaming ----------------------------------------------------------------
 
-REPLAY_FILES = 8
-
-
-def _replay_and_dedup(spark: SparkSession, tables_dir: str, run: str) -> str:
-    landing, sink = f"{run}/landing", f"{run}/clean"
-    replay.write_deliveries(feeds.payment_feed(spark, tables_dir), landing, REPLAY_FILES)
-    dedup.run_dedup(spark, landing, sink, f"{run}/checkpoints/clean")
+def _replay_and_dedup(spark: SparkSession, tables_dir: str, run: str, stop_during: int | None = None) -> str:
+    """Deliver the feed file by file and clean the stream; with ``stop_during``
+    the stream is cut short in that micro-batch and started again."""
+    landing, sink, checkpoint = f"{run}/landing", f"{run}/clean", f"{run}/checkpoints/clean"
+    feed = feeds.payment_feed(spark, tables_dir)
+    files, per_batch = replay.file_counts(feed)
+    replay.write_deliveries(feed, landing, files)
+    if stop_during is not None:
+        dedup.run_dedup(spark, landing, sink, checkpoint, per_batch, stop_during)
+    dedup.run_dedup(spark, landing, sink, checkpoint, per_batch)
     return sink
 
 
@@ -481,20 +484,10 @@ def streaming_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the streaming clean-up over the first half of the deliveries, stop,
-    then restart it from its checkpoint once the rest has arrived."""
+    """Stop the streaming clean-up during its third micro-batch, with deliveries
+    still pending, then restart it from its checkpoint."""
     prepare(spark)
-    run = new_run_folder(spark, "stream")
-    landing, sink, checkpoint = f"{run}/landing", f"{run}/clean", f"{run}/checkpoints/clean"
-    feed = feeds.payment_feed(spark, tables_dir)
-    cutoff = feed.select(F.percentile_approx("received_at", 0.5)).first()[0]
-    first = feed.filter(F.col("received_at") < F.lit(cutoff))
-    rest = feed.filter(F.col("received_at") >= F.lit(cutoff))
-    written = replay.write_deliveries(first, landing, REPLAY_FILES // 2)
-    dedup.run_dedup(spark, landing, sink, checkpoint)
-    replay.write_deliveries(rest, landing, REPLAY_FILES // 2, replay.BASE_MTIME_MS + 1000 * (written + 1))
-    dedup.run_dedup(spark, landing, sink, checkpoint)
-    return dedup.read_sink(spark, sink)
+    return dedup.read_sink(spark, _replay_and_dedup(spark, tables_dir, new_run_folder(spark, "stream"), stop_during=2))
 
 
 # --- models ---------------------------------------------------------------------

@@ -5,7 +5,7 @@ transaction id is appended once to the clean table.
 Per micro-batch the cleaned rows are hash-partitioned by transaction id (a
 stateless shuffle) and each partition keeps only the best copy of each id in
 the batch - earliest ``received_at``, then the order the silver table uses -
-with one vectorized pandas sort per partition. Spark's own streaming
+with vectorized Arrow sorts. Spark's own streaming
 deduplication then drops ids already emitted by earlier batches; its state
 (one key per id) lives in the checkpointed state store, RocksDB-backed where
 configured, so a later copy never replaces an emitted row.
@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,15 +63,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def best_copy_per_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _best_copies(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([(c, "ascending") for c in ORDER])
+    places = pa.table({"id": rows["transaction_id"], "place": pa.array(range(len(rows)), pa.int64())})
+    return rows.take(places.group_by("id").aggregate([("place", "min")])["place_min"])
+
+
+def best_copy_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within one partition of a micro-batch, keep the best copy of each
-    transaction id (NULL ids form one group)."""
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.sort_values(ORDER, na_position="last", kind="mergesort")
-    yield rows.drop_duplicates(subset=["transaction_id"], keep="first")[list(OUTPUT_COLUMNS)]
+    transaction id (NULL ids form one group). Every Arrow batch is reduced
+    before the next is read, so copies of one id don't pile up in memory."""
+    reduced = [_best_copies(pa.Table.from_batches([b])) for b in batches if b.num_rows]
+    if reduced:
+        yield from _best_copies(pa.concat_tables(reduced)).select(list(OUTPUT_COLUMNS)).to_batches()
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:
@@ -82,31 +87,44 @@ def dedup_stream(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """First valid delivery per transaction id, as an append-only stream."""
     spark = raw.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_batch = clean_stream(raw).repartition(n, "transaction_id").mapInPandas(best_copy_per_id, OUTPUT_SCHEMA)
+    per_batch = clean_stream(raw).repartition(n, "transaction_id").mapInArrow(best_copy_per_id, OUTPUT_SCHEMA)
     return per_batch.dropDuplicates(["transaction_id"])
 
 
-def batch_writer(sink: str):
+class StoppedEarly(RuntimeError):
+    """Raised when a stream is asked to stop during a micro-batch."""
+
+
+def batch_writer(sink: str, stop_during: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(store.FORMAT).save(f"{sink}/batch_id={batch_id}")
+        if batch_id == stop_during:
+            raise StoppedEarly(f"stopped during micro-batch {batch_id}")
 
     return write
 
 
-def run_dedup(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def run_dedup(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 1,
+              stop_during: int | None = None) -> None:
     """Process every delivery file now in ``landing`` (one or more per
     micro-batch) and stop; progress and state are kept in ``checkpoint``, so
-    a later run continues with files delivered since."""
+    a later run continues with files delivered since. For restart drills,
+    ``stop_during`` names a micro-batch that is cut short after its rows were
+    written and before its progress is recorded."""
     use_rocksdb_state(spark)
     raw = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
         dedup_stream(raw)
-        .writeStream.foreachBatch(batch_writer(sink))
+        .writeStream.foreachBatch(batch_writer(sink, stop_during))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        if stop_during is None or StoppedEarly.__name__ not in str(error):
+            raise
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:

@@ -14,6 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.sources import store
 
 BASE_MTIME_MS = 1_000_000_000_000
+ROWS_PER_FILE = 2_000_000
+# A small feed still makes several micro-batches, a large one no larger ones than this.
+LEAST_FILES = 8
+MOST_FILES_PER_BATCH = 64
+
+
+def file_counts(feed: DataFrame) -> tuple[int, int]:
+    """Delivery files to write for ``feed``, and how many a micro-batch takes."""
+    files = max(LEAST_FILES, -(-feed.count() // ROWS_PER_FILE))
+    return files, min(MOST_FILES_PER_BATCH, -(-files // LEAST_FILES))
 
 
 def write_deliveries(feed: DataFrame, folder: str, files: int, first_mtime_ms: int = BASE_MTIME_MS) -> int:

@@ -39,22 +39,36 @@ def test_rerun_with_no_new_files_adds_nothing(spark):
 def test_best_copy_per_id_orders_by_arrival_then_content():
     import datetime as dt
 
-    import pandas as pd
+    import pyarrow as pa
 
     t0, t1 = dt.datetime(2025, 1, 1, 10), dt.datetime(2025, 1, 1, 11)
-    rows = pd.DataFrame(
-        [
-            ("T1", "C2", "M1", 5.0, "INR", t0, "UPI", "Success", "Pune", "Android", t1),
-            ("T1", "C1", "M1", 9.0, "INR", t0, "UPI", "Failed", "Pune", "Android", t1),
-            ("T1", "C9", "M1", 1.0, "INR", t0, "UPI", "Success", "Pune", "Android", t0),
-            (None, "C3", "M1", 2.0, "INR", None, "UPI", "Success", "Pune", "Android", t1),
-            (None, None, "M1", 3.0, "INR", None, "UPI", "Success", "Pune", "Android", t1),
-        ],
-        columns=list(dedup.OUTPUT_COLUMNS),
-    )
-    out = next(dedup.best_copy_per_id(iter([rows])))
-    got = {r.transaction_id: r.customer_id for r in out.itertuples()}
-    assert got == {"T1": "C9", None: "C3"}
+    rows = [
+        ("T1", "C2", "M1", 5.0, "INR", t0, "UPI", "Success", "Pune", "Android", t1),
+        ("T1", "C1", "M1", 9.0, "INR", t0, "UPI", "Failed", "Pune", "Android", t1),
+        ("T1", "C9", "M1", 1.0, "INR", t0, "UPI", "Success", "Pune", "Android", t0),
+        (None, "C3", "M1", 2.0, "INR", None, "UPI", "Success", "Pune", "Android", t1),
+        (None, None, "M1", 3.0, "INR", None, "UPI", "Success", "Pune", "Android", t1),
+    ]
+    for cut in (1, 3, 5):  # whatever batches the rows come in
+        parts = [pa.RecordBatch.from_pylist([dict(zip(dedup.OUTPUT_COLUMNS, r)) for r in part], pa.schema(
+            [(c, pa.float64() if c == "amount" else pa.timestamp("us") if c in ("transaction_timestamp", "received_at") else pa.string())
+             for c in dedup.OUTPUT_COLUMNS])) for part in (rows[:cut], rows[cut:])]
+        got = [(r["transaction_id"], r["customer_id"]) for b in dedup.best_copy_per_id(iter(parts)) for r in b.to_pylist()]
+        assert len(got) == 2 and set(got) == {("T1", "C9"), (None, "C3")}
+
+
+def test_far_event_years_pass_the_stream(spark):
+    import datetime as dt
+
+    now = dt.datetime(2025, 6, 1)
+    # Made-up deliveries with event years outside the range of nanosecond clocks, and many without an id.
+    rows = [(i, "C1", "M1", "10", "inr", f"{year}-06-01 10:15:00", "upi", "success", "pune", "android", now)
+            for i, year in [("T1", 1066), ("T2", 9999), *[(None, 2025)] * 500]]
+    folder = tempfile.mkdtemp(prefix="paylens-years-")
+    spark.createDataFrame(rows, dedup.FEED_SCHEMA).write.parquet(f"{folder}/payment_feed.parquet")
+    clean = jobs.streaming_restart_from_checkpoint(spark, folder)
+    got = clean.selectExpr("transaction_id", "year(transaction_timestamp)").collect()
+    assert {tuple(r) for r in got} == {("T1", 1066), ("T2", 9999), (None, 2025)} and len(got) == 3
 
 
 def test_lateness_bound_is_inclusive_to_the_microsecond(spark):
