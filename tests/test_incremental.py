@@ -134,10 +134,10 @@ def test_gold_refresh_rewrites_only_touched_dates(spark):
     before = _listing(gold_path)
     lines = feeds.feed_lines(spark, tables_dir(SCALE))
     applied_tx, replaced_tx = incremental.merge_transactions(spark, tx_root, lines)
-    applied_m, _ = incremental.merge_merchants(spark, m_root, lines)
+    changed_m = incremental.changed_merchants(*incremental.merge_merchants(spark, m_root, lines))
     new_tx, new_m = incremental.read_keyed(spark, tx_root), incremental.read_keyed(spark, m_root)
     touched = incremental.refresh_gold_dates(
-        spark, gold_path, new_tx, new_m, incremental.touched_dates(replaced_tx, applied_tx, new_tx, applied_m))
+        spark, gold_path, new_tx, new_m, incremental.touched_dates(replaced_tx, applied_tx, new_tx, changed_m))
     after = _listing(gold_path)
     names = {"__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat() for d in touched}
     untouched = [p for p in before if p.split("=", 1)[1] not in names]
@@ -150,6 +150,27 @@ def test_gold_refresh_rewrites_only_touched_dates(spark):
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
 
 
+def test_merchant_sent_again_is_no_change_and_malformed_lines_are_kept(spark):
+    # Made-up deliveries.
+    def lines(name, *texts):
+        rows = [(n, f"landing/merchants/{name}.jsonl", n, t) for n, t in enumerate(texts, 1)]
+        return spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
+
+    def merchant(**fields):
+        return json.dumps(dict.fromkeys(R.RAW_MERCHANT_COLUMNS, "x") | fields)
+
+    root = f"{tempfile.mkdtemp(prefix='paylens-inc-')}/m"
+    incremental.create_table(spark, root, jobs.silver_merchants(spark, tables_dir("sf0.001")).limit(5), "merchant_id")
+    first = incremental.merge_merchants(spark, root, lines("a", merchant(merchant_id="NEW1"), merchant(merchant_id="NEW2")))
+    assert {r.merchant_id for r in incremental.changed_merchants(*first).collect()} == {"NEW1", "NEW2"}
+    again = lines("b", "{broken", merchant(merchant_id="NEW1"), merchant(merchant_id="NEW2", city="Pune"))
+    second = incremental.merge_merchants(spark, root, again)
+    assert {r.merchant_id for r in incremental.changed_merchants(*second).collect()} == {"NEW2"}
+    folder = f"{root}/{incremental.QUARANTINE}"
+    kept = [r for m in store.list_names(spark, folder) for r in store.read_table(spark, f"{folder}/{m}").collect()]
+    assert [(r.file_name, r.line_no, r.line) for r in kept] == [("landing/merchants/b.jsonl", 1, "{broken")]
+
+
 def test_gold_refresh_job_totals(spark):
     got = jobs.incremental_gold_refresh(spark, tables_dir(SCALE))
     run = tempfile.mkdtemp(prefix="paylens-inc-")
