@@ -112,17 +112,19 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
 
 
 def _classifier(prototypes: dict[str, np.ndarray]):
-    """A function from texts to their languages and scores."""
+    """A function from texts to their languages, their scores and whether they have a letter."""
     languages = sorted(prototypes)
     profile = np.array([prototypes[k] / (np.linalg.norm(prototypes[k]) or 1) for k in languages], dtype=np.float32)
 
-    def classify(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        if not languages or not texts:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    def classify(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        if not texts:
+            return [], np.zeros(0), np.zeros(0, dtype=bool)
         vectors, has_letter = text_vectors([t or "" for t in texts])
+        if not languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), has_letter
         cosines = vectors @ profile.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
         found = [languages[b] if ok else UNDETERMINED for b, ok in zip(cosines.argmax(axis=1), has_letter)]
-        return found, np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0.0)
+        return found, np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0.0), has_letter
 
     return classify
 
@@ -138,7 +140,7 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], id_column: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _in_runs(batch):
-                found, scores = classify(part.column("text").to_pylist())
+                found, scores, _ = classify(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
                     names=["key", "lang_pred", "score"],
@@ -150,15 +152,15 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], id_column: str =
 
 
 def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """``docs``, all columns, without the rows whose ``text`` :func:`predict`
-    gives no language."""
+    """``docs``, all columns, without the rows whose ``text`` is null or has no
+    letter. A text in a language that was not learned stays, also when none was."""
     classify = _classifier(prototypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _in_runs(batch):
-                found, _ = classify(part.column("text").to_pylist())
-                yield part.filter(pa.array([language != UNDETERMINED for language in found], pa.bool_()))
+                _, _, has_letter = classify(part.column("text").to_pylist())
+                yield part.filter(pa.array(has_letter, pa.bool_()))
 
     return small_batches(docs).mapInArrow(run, docs.schema)
 

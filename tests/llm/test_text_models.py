@@ -26,6 +26,8 @@ def test_held_out_languages(spark, corpus, documents):
     got = {r.doc_id: (r.lang_pred, r.score > 0) for r in language_id.predict(odd, prototypes).collect()}
     assert got == {1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("en", True), 5: ("und", False)}
     assert [r.doc_id for r in language_id.keep_identified(odd, prototypes).collect()] == [4]
+    unlabelled = language_id.learn(odd.withColumn("lang", F.lit(None).cast("string")))
+    assert [r.doc_id for r in language_id.keep_identified(odd, unlabelled).collect()] == [4]
     assert language_id.learn(documents([]).withColumn("lang", F.lit("en"))) == {}
     assert {r.lang_pred for r in language_id.predict(odd, {}).collect()} == {"und"}
 
