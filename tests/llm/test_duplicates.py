@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import corpus_pipeline
 from paylens.llm import components, decontaminate, exact_dedup, line_dedup, ngram_join
 
 
@@ -49,6 +50,19 @@ def test_near_copies(documents):
     assert ngram_join.similar_groups(documents([])).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark, documents):
+    near = " ".join(f"w{n}" for n in range(60))
+    rows = [(1, "a b"), (1, "a b"), (2, "c d"), (2, "e f"), (3, "c d"), (None, "g h"), (None, "g h"), (None, "a b")]
+    rows += [(7, near), (7, near + " x"), (None, near + " y"), (7, "i j")]
+    table = documents(rows)
+    exact = corpus_pipeline.drop_copies(spark, table, "")
+    assert sorted(r.text for r in exact.collect()) == sorted({t for _, t in rows})
+    left = corpus_pipeline.drop_near_copies(spark, table, "")
+    assert left.columns == exact.columns == table.columns
+    got = [(r.doc_id, r.text[:5]) for r in left.collect()]
+    assert sorted(got, key=str) == sorted([(1, "a b"), (2, "c d"), (2, "e f"), (None, "g h"), (7, near[:5]), (7, "i j")], key=str)
+
+
 def test_components_of_a_long_chain(spark, tmp_path):
     links = spark.createDataFrame([(n, n + 1) for n in range(1, 40)] + [(60, 50), (60, 55)], "a long, b long")
     got = {r.node: r.component for r in components.components(links, str(tmp_path / "steps")).collect()}
