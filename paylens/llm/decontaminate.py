@@ -8,6 +8,7 @@ around every hit Myers' bit-parallel algorithm measures the edit distance.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,8 +22,11 @@ from paylens.llm.columns import keyed_text, small_batches
 
 # Edits allowed per letter of an item.
 ERROR_RATE = 0.08
-# Items of fewer words occur in ordinary texts by chance and match nothing.
-LEAST_WORDS = 5
+# Items with fewer letters and digits are found only as they are and as whole
+# words: parts of them, or of longer words, occur in ordinary texts by chance.
+LEAST_LETTERS = 12
+# Scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and ideographs.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 # Letters of benchmark text searched in one pass; a larger benchmark takes several passes.
 LETTERS_PER_PASS = 1_000_000
 
@@ -32,11 +36,20 @@ def normalized(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``begin`` or ``end``."""
+    return not any(
+        0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() and not UNSPACED.search(text[at - 1 : at + 1])
+        for at in (begin, end)
+    )
+
+
 class Item:
     """A benchmark item as a pattern for approximate search."""
 
     def __init__(self, key, text: str, error_rate: float):
-        self.key, self.text, self.budget = key, text, int(len(text) * error_rate)
+        self.short = sum(map(str.isalnum, text)) < LEAST_LETTERS
+        self.key, self.text, self.budget = key, text, 0 if self.short else int(len(text) * error_rate)
         self.places: dict[str, int] = defaultdict(int)
         for at, letter in enumerate(text):
             self.places[letter] |= 1 << at
@@ -96,7 +109,8 @@ class LeakFinder:
         begins: dict[Item, set[int]] = defaultdict(set)
         for last, (length, owners) in self.automaton.iter(text):
             for item, begin in owners:
-                begins[item].add(last + 1 - length - begin)
+                if not item.short or whole_words(text, last + 1 - length, last + 1):
+                    begins[item].add(last + 1 - length - begin)
         found = {}
         for item, starts in begins.items():
             best, done = item.budget + 1, -1
@@ -122,7 +136,7 @@ def _passes(benchmark: DataFrame, item_column: str, text_column: str) -> Iterato
     for n in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).distinct().collect()
         texts = [(r.item, normalized(r.text)) for r in rows]
-        yield spark.sparkContext.broadcast([x for x in texts if x[1].count(" ") + 1 >= LEAST_WORDS])
+        yield spark.sparkContext.broadcast([x for x in texts if any(map(str.isalnum, x[1]))])
 
 
 def find_leaks(
@@ -133,8 +147,9 @@ def find_leaks(
     ``item_id`` and ``edits`` (0: the item occurs unchanged but for case and
     white space).
 
-    Null texts, null items and items under ``LEAST_WORDS`` words match nothing;
-    an empty benchmark gives an empty result. Repeated documents each get their
+    Items under ``LEAST_LETTERS`` letters and digits match only unchanged and as
+    whole words. Null texts, null items and items without a letter or digit match
+    nothing; an empty benchmark gives an empty result. Repeated documents each get their
     rows; other columns are ignored."""
     kinds = [docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()]
     arrow = pa.string()

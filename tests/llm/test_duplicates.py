@@ -102,8 +102,18 @@ def test_leaks_within_the_budget(spark, documents):
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "the old")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_leaks(documents(rows), benchmark).collect()}
     distances = {n: edits(item, decontaminate.normalized(t)) for n, t in rows}
-    assert got == {(n, 7): d for n, d in distances.items() if d <= int(len(item) * decontaminate.ERROR_RATE)}
+    want = {(n, 7): d for n, d in distances.items() if d <= int(len(item) * decontaminate.ERROR_RATE)}
+    assert got == want | {(n, 9): 0 for n, t in rows if re.search(r"\bthe old\b", decontaminate.normalized(t))}
     kept = decontaminate.remove_leaks(documents(rows), benchmark)
     assert {r.doc_id for r in kept.collect()} == {n for n, _ in rows} - {n for n, _ in got}
     assert kept.columns == documents(rows).columns
     assert decontaminate.find_leaks(documents(rows), benchmark.limit(0)).count() == 0
+
+
+def test_leaks_of_short_items_and_without_spaces(spark, documents):
+    items = [(1, "植物的光合作用在细胞的哪个部分进行以及需要什么条件才能完成"), (2, "光合作用"), (3, "Mount Fuji"), (4, " ?! "), (5, "ต้นไม้ใช้แสงแดดทำอะไร")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(1, f"问题：{items[0][1]}？"), (2, "Is mount  FUJI high?"), (3, "Mount Fujiyama ?!"), (4, f"ถาม{items[4][1]}ครับ"), (5, items[0][1].replace("哪个", "那个"))]
+    got = {(r.doc_id, r.item_id, r.edits) for r in decontaminate.find_leaks(documents(rows), benchmark).collect()}
+    assert got == {(1, 1, 0), (1, 2, 0), (2, 3, 0), (4, 5, 0), (5, 1, 1), (5, 2, 0)}
+    assert [r.doc_id for r in decontaminate.remove_leaks(documents(rows), benchmark).collect()] == [3]
