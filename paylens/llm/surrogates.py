@@ -28,20 +28,32 @@ FEMALE_NAMES = "anna clara elena emma isabel julia laura lucia maria marie marth
 MALE_NAMES = "adam albert carlos daniel david eric felix hans james jean john louis lucas michael oscar paul peter thomas".split()
 FEMALE_TITLES = "Mrs Ms Miss Madam Frau Madame Mme Señora Sra".split()
 MALE_TITLES = "Mr Sir Herr Monsieur Señor Sr".split()
-
-NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+TITLES = FEMALE_TITLES + MALE_TITLES + "Dr Prof".split()
+
+TITLE = rf"(?:{'|'.join(TITLES)})\b\.?"
+# The 's of a possessive is no part of a name.
+NAME = r"[^\W\d_]+(?:[-'’](?!s\b)[^\W\d_]+)*"
+PHONES = [
+    # with an area code in brackets, or a country code
+    r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"(?<!\w)\+\d(?:[ .-]?\d){7,13}(?!\d)",
+    # national with a leading zero, but no date
+    r"(?<!\w)(?<!\d[.,/-])(?!\d\d?(?P<dot>[./-])\d\d?(?P=dot)\d{4})0[1-9](?:[ ./-]?\d){7,10}(?!\w|[.,/-]\d)",
+    # national in groups of 3-3-4, 3-2-2-2 or 3-3-3 digits; the last with hyphens only, as amounts have spaces and points
+    r"(?<!\w)(?<!\d[.,/-])(?:(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}|[1-9]\d\d(?:[ .-]\d\d){3}|[1-9]\d\d-\d{3}-\d{3})(?!\w|[.,/-]\d)",
+]
 PATTERNS = {
     "email": r"(?<![\w%+.-])[\w%+-]+(?:\.[\w%+-]+)*@[^\W_][\w-]*(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19})(?!\d)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d(?:[ .-]?\d){7,13}(?!\d)",
-    "name": rf"\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b\.? {NAME}(?: (?=[^\W\d_a-z]){NAME})?",
+    "phone": "|".join(PHONES),
+    "name": rf"\b{TITLE}(?: {TITLE})* (?:(?:[^\W\d_]\.)+ )*(?!(?:and|or|und|et|y)\b){NAME}(?: (?=[^\W\d_a-z])(?!{TITLE}){NAME})?",
 }
 # The back reference of a card's separator counts the groups before it.
 FINDER = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()).replace(r"\1", r"(?P=gap)").replace("([ -])", "(?P<gap>[ -])"))
 # A text without a digit, an at sign or a title has nothing to find.
-MAYBE = re.compile(r"[0-9@]|\b(?:" + "|".join(FEMALE_TITLES + MALE_TITLES) + r")\b")
+MAYBE = re.compile(rf"[0-9@]|\b{TITLE}")
 
 # Letters that stand in for each other: vowels, consonants, digits and other scripts.
 LETTER_CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "áéíóúàèìòùâêîôûäëïöü", "ñçß", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
@@ -54,6 +66,21 @@ def passes_card_check(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def mentions(text: str, titled: list[str]) -> list[tuple[int, str, str]]:
+    """Every place in ``text`` of a name that stands after a title somewhere in
+    it, whole or in part, as (start, name, kind). Words in lower case are no names."""
+    names = {w for value in titled for w in value.split(" ") if len(w) > 1 and w[0].isupper() and w[-1] != "." and w not in TITLES}
+    if not names:
+        return []
+    names |= {w.upper() for w in names} | {w.title() for w in names}
+    found = []
+    for word in re.finditer(NAME, text):
+        # Of a compound that is no known name, the parts may be.
+        parts = [word] if word[0] in names else re.finditer(r"[^\W\d_]+", word[0])
+        found += [(part.start() + (0 if part is word else word.start()), part[0], "name") for part in parts if part[0] in names]
+    return found
+
+
 class Surrogates:
     """Keyed surrogates for values of each kind."""
 
@@ -97,9 +124,9 @@ class Surrogates:
         if kind in ("iban", "phone"):
             # The country stays.
             country = 2 if kind == "iban" else len(re.match(r"\+\d{1,3}(?=[ .(-])|\+?\d?", value)[0])
-            return value[:country] + self.text(value[country:], kind + value[:country])
-        title, *names = value.split(" ")
-        return " ".join([title, *map(self.name, names)])
+            form = re.compile(PATTERNS["phone"] if kind == "phone" else ".*")
+            return value[:country] + self.text(value[country:], kind + value[:country], lambda v: bool(form.fullmatch(value[:country] + v)))
+        return " ".join(word if word.rstrip(".") in TITLES else self.name(word) for word in value.split(" "))
 
     def name(self, value: str) -> str:
         """A known first name becomes another of its gender, any other name a new one."""
@@ -113,13 +140,16 @@ class Surrogates:
         """The text with surrogates, and where each one replaced what kind."""
         if not MAYBE.search(text):
             return text, []
+        hits = [(found.start(), found[0], next(k for k in PATTERNS if found[k] is not None)) for found in FINDER.finditer(text)]
         parts, entities, end = [], [], 0
-        for found in FINDER.finditer(text):
-            kind = next(k for k in PATTERNS if found[k] is not None)
-            surrogate = self.replace(kind, found[0])
-            parts += [text[end : found.start()], surrogate]
-            end = found.end()
-            entities.append({"kind": kind, "start": found.start(), "length": end - found.start(), "surrogate": surrogate})
+        for start, value, kind in sorted(hits + mentions(text, [value for _, value, kind in hits if kind == "name"]), key=lambda h: (h[0], -len(h[1]))):
+            # A name inside another value went with it.
+            if start < end:
+                continue
+            surrogate = self.replace(kind, value)
+            parts += [text[end:start], surrogate]
+            end = start + len(value)
+            entities.append({"kind": kind, "start": start, "length": len(value), "surrogate": surrogate})
         return "".join([*parts, text[end:]]), entities
 
 
@@ -127,8 +157,10 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
     """One row per input row: its id, ``text`` with surrogates and ``entities``
     (kind, start and length in the original text, surrogate).
 
-    Finds e-mail and IP addresses, phone, card and IBAN numbers, and names after
-    a title. A null text gives an empty one; other columns are ignored."""
+    Finds e-mail and IP addresses, card and IBAN numbers, phone numbers in
+    international and common national forms, and names after a title with all
+    their other mentions in the same text. A name that never follows a title, and
+    a phone number without a leading zero, plus or gaps, stay. A null text gives an empty one; other columns are ignored."""
     secret = key.encode()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,3 +75,26 @@ def test_surrogates(documents):
     assert (got[3].text, got[4].text, got[5].text) == ("", "nothing here", "a" * 100_000)
     make = surrogates.Surrogates(b"key").replace
     assert len({make("card", f"411111111111{n:04}") for n in range(2000)}) == 2000
+
+
+def test_national_phone_numbers():
+    # Made-up numbers.
+    phones = ["555-123-4567", "020 7946 0958", "1-800-555-0199", "030/1234567", "01 23 45 67 89", "612 34 56 78", "555.123.4567", "(020) 7946 0958"]
+    others = ["01.02.2023 10:30", "912 345 678", "2023-01-02", "0.1234567891", "1999-2000", "05/06/2024"]
+    text = "; ".join(phones + others)
+    found, entities = surrogates.Surrogates(b"key").apply(text)
+    assert [text[e["start"] :][: e["length"]] for e in entities] == phones and {e["kind"] for e in entities} == {"phone"}
+    assert found.endswith("; ".join(others)) and not any(p in found for p in phones)
+    assert [e["kind"] for e in surrogates.Surrogates(b"key").apply(found)[1]] == ["phone"] * len(phones)
+
+
+def test_all_mentions_of_a_name_agree():
+    # Made-up people.
+    text = "Anna Berg came. Mrs Anna Berg's son met Dr. J. Kowal; BERG and Kowal left for the berg. Mr and Mrs Lund-Holm saw Lund-Holm."
+    found, entities = surrogates.Surrogates(b"key").apply(text)
+    make = surrogates.Surrogates(b"key").name
+    anna, berg, kowal, lund = map(make, ["Anna", "Berg", "Kowal", "Lund-Holm"])
+    assert found == (
+        f"{anna} {berg} came. Mrs {anna} {berg}'s son met Dr. {make('J.')} {kowal}; {berg.upper()} and {kowal} left for the berg. "
+        f"Mr and Mrs {lund} saw {lund}."
+    )
