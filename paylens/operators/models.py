@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions import measures as M
 from paylens.functions import rules as R
+from paylens.functions import standardize as S
 from paylens.session import shared_root
 
 # --- failure risk -------------------------------------------------------------
@@ -186,7 +187,6 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 11, max_rounds:
 FORECAST_DAYS = 30
 LEVEL_DAYS = 28
 SEASON_WEEKS = 8
-ACTIVITY_SHARE = 0.999
 
 
 def merchant_daily_gmv(gold: DataFrame) -> DataFrame:
@@ -198,25 +198,24 @@ def merchant_daily_gmv(gold: DataFrame) -> DataFrame:
     )
 
 
-def regular_activity_end(gold: DataFrame, share: float = ACTIVITY_SHARE) -> Column:
-    """The date by which ``share`` of all dated payments happened (a scalar
-    subquery): a few stray far-future dates do not move it."""
-    day = F.datediff("transaction_date", F.lit("1970-01-01"))
-    q = gold.filter(F.col("transaction_date").isNotNull()).select(F.percentile_approx(day, share, 100000))
-    return F.date_add(F.lit("1970-01-01").cast("date"), q.scalar())
+def last_delivered_day(feed: DataFrame) -> Column:
+    """The latest day with a payment in the raw feed (a scalar subquery).
+    Payments dated after their own delivery don't count: their date was misread."""
+    event = S.event_time("transaction_timestamp")
+    delivered = F.unix_micros(event) <= F.unix_micros("received_at")
+    return feed.select(F.max(F.when(delivered, F.to_date(event)))).scalar()
 
 
-def merchant_gmv_forecast(gold: DataFrame, days: int = FORECAST_DAYS, as_of: Column | None = None) -> DataFrame:
-    """Daily value forecast per merchant for the ``days`` days after ``as_of``
-    (default: the end of regular activity): the merchant's mean daily value
+def merchant_gmv_forecast(gold: DataFrame, as_of: Column, days: int = FORECAST_DAYS) -> DataFrame:
+    """Daily value forecast per merchant for the ``days`` days after ``as_of``,
+    the last day of its history: the merchant's mean daily value
     over the last four weeks (days without payments count as zero), scaled by
     its weekday profile over the last eight weeks. A merchant that has been
     quiet for that long is forecast at zero."""
     daily = merchant_daily_gmv(gold)
-    end = as_of if as_of is not None else regular_activity_end(gold)
-    season_start = F.date_sub(end, 7 * SEASON_WEEKS - 1)
-    level_start = F.date_sub(end, LEVEL_DAYS - 1)
-    history = daily.filter(F.col("transaction_date") <= end)
+    season_start = F.date_sub(as_of, 7 * SEASON_WEEKS - 1)
+    level_start = F.date_sub(as_of, LEVEL_DAYS - 1)
+    history = daily.filter(F.col("transaction_date") <= as_of)
     recent = history.filter(F.col("transaction_date") >= season_start)
     level = history.groupBy("merchant_id").agg(
         (F.sum(F.when(F.col("transaction_date") >= level_start, F.col("gmv")).otherwise(0.0)) / LEVEL_DAYS)
@@ -230,7 +229,7 @@ def merchant_gmv_forecast(gold: DataFrame, days: int = FORECAST_DAYS, as_of: Col
     )
     horizon = level.select("merchant_id", "level", "season_mean", "active_days",
                            F.explode(F.sequence(F.lit(1), F.lit(days))).alias("horizon_day"))
-    horizon = horizon.withColumn("forecast_date", F.date_add(end, F.col("horizon_day"))).withColumn(
+    horizon = horizon.withColumn("forecast_date", F.date_add(as_of, F.col("horizon_day"))).withColumn(
         "dow", F.dayofweek("forecast_date")
     )
     joined = horizon.join(weekday, ["merchant_id", "dow"], "left")

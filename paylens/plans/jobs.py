@@ -507,5 +507,6 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirty-day daily value forecast per merchant."""
-    return models.merchant_gmv_forecast(gold_fact(spark, tables_dir))
+    gold = gold_fact(spark, tables_dir)
+    return models.merchant_gmv_forecast(gold, models.last_delivered_day(feeds.payment_feed(spark, tables_dir)))
 

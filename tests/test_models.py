@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from paylens.operators import models
 from paylens.plans import jobs
+from paylens.sources import feeds
 
 SCALE = "sf0.01"
 
@@ -47,7 +48,7 @@ def test_kmeans_result_is_a_fixed_point(spark):
 
 def test_forecast_tracks_held_out_month(spark):
     gold = jobs.gold_fact(spark, tables_dir(SCALE))
-    end = models.regular_activity_end(gold)
+    end = models.last_delivered_day(feeds.payment_feed(spark, tables_dir(SCALE)))
     cut = F.date_sub(end, 30)
     forecast = models.merchant_gmv_forecast(gold.filter(F.col("transaction_date") <= cut), as_of=cut)
     rows = forecast.collect()
@@ -72,3 +73,15 @@ def test_quiet_merchant_is_forecast(spark):
     by_merchant = {m: [r.forecast_gmv for r in found if r.merchant_id == m] for m in ("M1", "M2")}
     assert [len(v) for v in by_merchant.values()] == [30, 30]
     assert sum(by_merchant["M1"]) == 0 < sum(by_merchant["M2"])
+
+
+def test_a_small_last_day_ends_the_history(spark):
+    """One payment on the last day after 3,000 earlier ones, and one dated after its delivery."""
+    rows = [("M1", "2026-04-01", "2026-04-01")] * 3000 + [("M2", "2026-04-30", "2026-05-20"), ("M1", "2026-12-05", "2026-05-12")]
+    feed = spark.createDataFrame(rows, "merchant_id string, day string, received string").select(
+        "merchant_id", F.concat("day", F.lit(" 10:00:00")).alias("transaction_timestamp"), F.to_date("day").alias("transaction_date"),
+        F.to_timestamp(F.concat("received", F.lit(" 11:00:00"))).alias("received_at"), F.lit(28.0).alias("amount"), F.lit("Success").alias("transaction_status"),
+    )
+    found = models.merchant_gmv_forecast(feed, models.last_delivered_day(feed)).collect()
+    assert {str(r.forecast_date) for r in found if r.horizon_day == 1} == {"2026-05-01"}
+    assert sum(r.forecast_gmv for r in found if r.merchant_id == "M2") > 0
