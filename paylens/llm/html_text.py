@@ -2,8 +2,10 @@
 
 A page is cut into blocks of text at its block-level tags. Each block is
 described by its own and its neighbours' word count and share of linked words,
-and by whether the mark-up around it names an article or page furniture. A small
-decision tree, trained on the labelled blocks below, tells main text from the rest.
+and by whether the mark-up around it names an article or page furniture. Names on an
+element around all of the text don't count, as themes say there what furniture a
+page has or lacks. A small decision tree, trained on the labelled blocks below,
+tells main text from the rest.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ INLINE = set(
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that hold a page's text whatever their names say.
+WHOLE = set("html body main article".split())
 # An opening tag of these ends an open one of the same name.
 SELF_ENDING = set("p li dt dd tr td th option".split())
 FURNITURE_TAGS = set("nav header footer aside form menu dialog".split())
@@ -44,7 +48,12 @@ TOKENS = re.compile(
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# Names that only say what a page has or lacks.
+STATES = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]+", re.I)
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# An element that holds more than this share of a page's text, and more letters
+# than a notice has, is the page and no furniture.
+PAGE_SHARE, PAGE_LETTERS = 0.9, 300
 
 FEATURES = ["words", "linked", "words_before", "linked_before", "words_after", "linked_after", "article", "furniture"]
 # Blocks labelled by hand: the features in this order, then 1 for main text.
@@ -69,16 +78,20 @@ LABELLED_BLOCKS = [
 ]
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, float, int, int]]:
-    """Text, linked share, in an article, in page furniture - of each block in page order."""
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, in an article, in furniture
+def text_blocks(page: str) -> tuple[list[tuple[str, float, int, int]], list[int]]:
+    """Text, linked share, in an article, innermost furniture around it - of each
+    block in page order; and of each furniture element the next one around it.
+    Furniture is numbered in page order; 0 is the page itself."""
+    stack: list[tuple[str, bool, int]] = []  # open elements: name, in an article, in which furniture
+    blocks: list[tuple[str, float, int, int]] = []
+    around = [0]
     parts: list[str] = []
-    linked, in_link, where = 0, False, (False, False)
+    linked, in_link, where = 0, False, (False, 0)
 
-    def block():
+    def end_block():
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield text, min(1.0, linked / len(text.split())), int(where[0]), int(where[1])
+            blocks.append((text, min(1.0, linked / len(text.split())), int(where[0]), where[1]))
 
     for token in TOKENS.finditer(page):
         _, closing, name, attributes, text = token.groups()
@@ -98,7 +111,7 @@ def text_blocks(page: str) -> Iterator[tuple[str, float, int, int]]:
                 continue
             if closing and not any(e[0] == name for e in stack):
                 continue
-        yield from block()
+        end_block()
         parts, linked = [], 0
         if closing:
             while any(e[0] == name for e in stack) and stack.pop()[0] != name:
@@ -106,17 +119,20 @@ def text_blocks(page: str) -> Iterator[tuple[str, float, int, int]]:
         elif name not in VOID:
             if name in SELF_ENDING and stack and stack[-1][0] == name:
                 stack.pop()
-            article, furniture = stack[-1][1:] if stack else (False, False)
-            named = _names_furniture(attributes) or name in FURNITURE_TAGS
+            article, furniture = stack[-1][1:] if stack else (False, 0)
+            named = name in FURNITURE_TAGS or name not in WHOLE and _names_furniture(attributes)
             # The header of an article holds its headline.
-            furniture |= named and not (name == "header" and article)
+            if named and not (name == "header" and article):
+                around.append(furniture)
+                furniture = len(around) - 1
             stack.append((name, article or name in ("article", "main"), furniture))
-        where = stack[-1][1:] if stack else (False, False)
-    yield from block()
+        where = stack[-1][1:] if stack else (False, 0)
+    end_block()
+    return blocks, around
 
 
 def _names_furniture(attributes: str | None) -> bool:
-    return any(w.lower() in FURNITURE_WORDS for a in NAMED.findall(attributes or "") for w in NAME_WORDS.findall(a))
+    return any(w.lower() in FURNITURE_WORDS for a in NAMED.findall(attributes or "") for w in NAME_WORDS.findall(STATES.sub("", a)))
 
 
 def train(spark: SparkSession) -> list[tuple]:
@@ -151,12 +167,21 @@ def extractor(nodes: list[tuple]) -> Callable[[str], str]:
         return node[0]
 
     def extract(page: str) -> str:
-        blocks = list(text_blocks(page))
+        blocks, around = text_blocks(page)
+        letters = [0] * len(around)
+        for text, _, _, furniture in blocks:
+            letters[furniture] += len(text)
+        for inner in range(len(around) - 1, 0, -1):
+            letters[around[inner]] += letters[inner]
+        marked = [0] * len(around)
+        for at in range(1, len(around)):
+            whole = letters[at] > max(PAGE_LETTERS, PAGE_SHARE * letters[0])
+            marked[at] = marked[around[at]] if whole else 1
         sizes = [(0, 0.0), *((len(text.split()), linked) for text, linked, *_ in blocks), (0, 0.0)]
         kept = [
             text
             for at, (text, _, article, furniture) in enumerate(blocks)
-            if is_main([*sizes[at + 1], *sizes[at], *sizes[at + 2], article, furniture])
+            if is_main([*sizes[at + 1], *sizes[at], *sizes[at + 2], article, marked[furniture]])
         ]
         return "\n".join(kept)
 

@@ -59,6 +59,21 @@ def test_page_text(spark):
     assert got == {1: "Tea & milk\nShort.\nIt is boldly told.", 2: "", 3: "", 4: ""}
 
 
+def test_pages_named_after_their_furniture(spark):
+    # Made-up pages.
+    story = "The ferry left the old harbour at noon and reached the island before the rain began to fall. " * 3
+    text = f"<h1>A trip to the old island</h1><p>{story}</p><p>{story}</p>"
+    side = "<div class=sidebar><p>Read our other stories about boats and harbours</p></div>"
+    talk = f"<div id=comments><article class=comment><p>{story}</p></article></div>"
+    pages = [
+        f"<body class='single no-sidebar'>{text}{side}</body>", f"<body><article class='post comments-open'>{text}</article>{side}{talk}</body>",
+        f"<div class='site has-sidebar'><nav><a href=/>Home</a></nav>{text}{side}{talk}</div>", f"<form id=page>{text}{side}</form>",
+        f"<div class='site comments-open'>{text}{side}</div>",
+    ]
+    found = html_text.extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(5), f"A trip to the old island\n{story.strip()}\n{story.strip()}")
+
+
 def test_surrogates(documents):
     # Made-up personal data.
     text = "Mrs Anna Berg, jo.b@mail.example.com, +1 (555) 123-4567, 10.0.0.1, card 4111 1111 1111 1111."
