@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import duck, tables_dir
+from support import duck, tables_dir
 from paylens.operators.enrich import GOLD_FACT_SQL
 from paylens.plans import jobs
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import tables_dir
+from support import tables_dir
 from paylens import cli
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import tables_dir
+from support import tables_dir
 from paylens.plans import jobs
 
 LAZY_JOBS = [

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, tables_dir
+from support import assert_same_rows, duck, tables_dir
 from paylens.functions import rules as R
 from paylens.operators import enrich
 from paylens.operators.cleaning import (

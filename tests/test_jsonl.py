@@ -9,7 +9,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import tables_dir
+from support import tables_dir
 from paylens.functions import rules as R
 from paylens.plans import jobs
 from paylens.sources import jsonl

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from support import assert_same_rows, duck, tables_dir
 from paylens.functions import rules as R
 from paylens.operators import cleaning, dashboard, enrich, marts
 from paylens.plans import jobs

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from support import tables_dir
 from paylens.operators import models
 from paylens.plans import jobs
 from paylens.sources import feeds

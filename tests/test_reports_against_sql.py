@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from support import assert_same_rows, duck, tables_dir
 from paylens.operators import quality, slices
 from paylens.plans import jobs
 

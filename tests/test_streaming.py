@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import assert_same_rows, duck, tables_dir
+from support import assert_same_rows, duck, tables_dir
 from paylens.plans import jobs
 from paylens.sources import feeds
 from paylens.streaming import dedup, hourly, replay
