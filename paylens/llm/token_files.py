@@ -19,7 +19,9 @@ executor or a task that runs twice leaves none behind.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -42,7 +44,11 @@ END_ID = 2
 IDS_PER_FILE = 8_000_000
 # Blocks packed or unpacked at once.
 RUN = 4096
-REMEMBERED_PIECES = 250_000
+# Pieces of texts that a worker remembers, and as many older ones.
+REMEMBERED_PIECES = 300_000
+STOPS = (",", ".")
+# All versions of Unicode agree on what is a letter or a number before this one.
+LATIN_END = "\u0250"
 
 
 # --- packing ------------------------------------------------------------------
@@ -146,7 +152,8 @@ class TextEncoder:
     """Encodes texts with the tokenizers library, to bytes of 32-bit ids.
 
     A vocabulary whose tokens never reach across white space gives a text the
-    tokens of its pieces between spaces, so each distinct piece is encoded once."""
+    tokens of its pieces between spaces, so a piece that comes again is not
+    encoded again. Of a word with a comma or full stop only the word is new."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -155,28 +162,49 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        alone, together = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", "a a\na"))
-        self.by_piece = together == 3 * alone
+        alone, stop, together = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", ".", "a a\na."))
+        self.by_piece = together == 3 * alone + stop
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         found = []
         for at in range(0, len(texts), 5_000):
             batch = self.tokenizer.encode_batch_fast(texts[at : at + 5_000], add_special_tokens=False)
-            found += [np.array(e.ids, "<u4").tobytes() for e in batch]
+            found += [array("I", e.ids).tobytes() for e in batch]
         return found
 
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Make the tokens of new pieces known."""
+        new, stopped = set(), []
+        for piece in pieces:
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+            elif piece[-1:] in STOPS and piece[:-1].isalnum() and piece[-2] < LATIN_END:
+                stopped.append(piece)
+                new.add(piece[:-1])
+            else:
+                new.add(piece)
+        missing = list(new.union(STOPS).difference(self.known))
+        self.known.update(zip(missing, self.encode_whole(missing)))
+        self.known.update([(p, self.known[p[:-1]] + self.known[p[-1]]) for p in stopped])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self.encode_whole(texts)
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED_PIECES:
-            self.known = {}
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        self.known.update(zip(new, self.encode_whole(new)))
+            self.known, self.older = {}, self.known
+        self.learn(set(chain.from_iterable(split)).difference(self.known))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs, with the pieces it knows."""
+    return TextEncoder(definition)
+
+
 # --- tables -------------------------------------------------------------------
 
 
@@ -195,7 +223,7 @@ def write_tokens(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition, number = TextEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, partition, number = text_encoder(definition.value), TaskContext.get().partitionId(), 0
         held: list[bytes] = []
         keys: list[pa.Array] = []
         size = 0
@@ -258,7 +286,10 @@ def read_tokens(spark: SparkSession, folder: str, id_column: str = "doc_id", id_
                     yield pa.RecordBatch.from_arrays([key, pa.array(start + ends[at:to]), tokens], names=["key", "start", "tokens"])
                     at = to
 
-    rows = _files(spark, folder).select("path", "content").join(file_index(spark, folder), "path").select("content", "start")
+    # Stored first, the index is known to be small, and no file is moved to join it.
+    index = f"{new_run_folder(spark, 'token-files')}/index"
+    file_index(spark, folder).write.parquet(index)
+    rows = _files(spark, folder).select("path", "content").join(spark.read.parquet(index), "path").select("content", "start")
     return rows.mapInArrow(run, f"key {id_type}, start long, tokens binary").withColumnRenamed("key", id_column)
 
 
