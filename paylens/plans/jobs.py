@@ -16,13 +16,17 @@ from paylens.functions import rules as R
 from paylens.operators import (
     affinity,
     approx,
+    conversion,
     customers,
     dashboard,
     enrich,
     marts,
     models,
     quality,
+    refunds,
+    restatement,
     risk,
+    settlement,
     slices,
     trends,
 )
@@ -287,6 +291,25 @@ def merchant_affinity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return affinity.merchant_affinity_pairs(gold_fact(spark, tables_dir))
 
 
+# --- money: conversion, refunds, payouts, restated days --------------------------
+
+def fx_normalized_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversion.fx_normalized_gmv(gold_fact(spark, tables_dir), feeds.fx_rates(spark, tables_dir))
+
+
+def refund_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.refund_lag_report(gold_fact(spark, tables_dir), feeds.refund_links(spark, tables_dir))
+
+
+def settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return settlement.settlement_reconciliation(gold_fact(spark, tables_dir), feeds.settlements(spark, tables_dir))
+
+
+def gmv_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return restatement.gmv_restatement(feeds.payment_feed(spark, tables_dir))
+
+
 # --- approximate aggregates and sampling ---------------------------------------
 
 def approx_daily_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

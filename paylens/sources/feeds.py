@@ -78,3 +78,18 @@ def merchant_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of delivered JSON Lines files: line_id, file_name, line_no, line."""
     return read_table(spark, tables_dir, FEED_LINES)
+
+
+def fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published conversion rates: rate_id, rate_date, currency_code, inr_per_unit, published_at."""
+    return spark.read.parquet(table_path(tables_dir, "fx_rates"))
+
+
+def refund_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported links: link_id, refund_transaction_id, original_transaction_id."""
+    return spark.read.parquet(table_path(tables_dir, "refund_links"))
+
+
+def settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payouts: settlement_id, merchant_id, payment_date, settled_amount, settled_on."""
+    return spark.read.parquet(table_path(tables_dir, "settlements"))
