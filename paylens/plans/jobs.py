@@ -16,6 +16,7 @@ from paylens.functions import rules as R
 from paylens.operators import (
     affinity,
     approx,
+    components,
     conversion,
     customers,
     dashboard,
@@ -24,13 +25,14 @@ from paylens.operators import (
     models,
     quality,
     refunds,
+    registrations,
     restatement,
     risk,
     settlement,
     slices,
     trends,
 )
-from paylens.plans import incremental, refresh
+from paylens.plans import daily, incremental, merchant_history as history, refresh
 from paylens.session import new_run_folder, prepare
 from paylens.sources import csv_export, feeds, jsonl, store
 from paylens.streaming import dedup, hourly, replay
@@ -424,6 +426,31 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jsonl.schema_drift(jsonl.transaction_lines(feeds.feed_lines(spark, tables_dir)))
 
 
+def merchant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record the delivered merchant files twice (the second time changes nothing),
+    store each merchant's versions and credit payments to the version of their date."""
+    prepare(spark)
+    root = new_run_folder(spark, "merchant-history")
+    merchants = silver_merchants(spark, tables_dir)
+    decoded = jsonl.merchant_lines(feeds.feed_lines(spark, tables_dir))
+    history.record_deliveries(spark, root, decoded)
+    history.record_deliveries(spark, root, decoded)
+    store.write_table(history.versions(merchants, store.read_table(spark, f"{root}/{history.DAYS}")), f"{root}/versions")
+    return history.credited(store.read_table(spark, f"{root}/versions"), gold_fact(spark, tables_dir)).select(
+        "merchant_id", "valid_from", "valid_to", *history.ATTRIBUTES, "payments", "gmv"
+    )
+
+
+def merchant_registration_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group merchants of one city whose names differ by at most one character."""
+    root = new_run_folder(spark, "registrations")
+    merchants, mart = silver_merchants(spark, tables_dir), refresh.stored_layer(spark, tables_dir, "merchants_mart")
+    store.write_table(registrations.registration_names(merchants), f"{root}/names")
+    names = store.read_table(spark, f"{root}/names")
+    connected = components.components(registrations.similar_names(names), f"{root}/components")
+    return registrations.registration_groups(merchants, mart, names, connected)
+
+
 # --- incremental maintenance --------------------------------------------------
 
 def incremental_transaction_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,6 +500,15 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("transactions"), M.gmv().alias("gmv"))
 
 
+def daily_delivery_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep copies of all stored layers and marts up to date through every delivery
+    day; returns the dashboard's figures at the start and after each day."""
+    root = new_run_folder(spark, "daily")
+    names = [*daily.SILVER, "gold_transactions", *marts.MARTS]
+    daily.create_layers(root, {name: refresh.stored_layer(spark, tables_dir, name) for name in names})
+    return daily.run_days(spark, root, feeds.feed_lines(spark, tables_dir))
+
+
 # --- streaming ----------------------------------------------------------------
 
 def _replay_and_dedup(spark: SparkSession, tables_dir: str, run: str, stop_during: int | None = None) -> str:

@@ -9,7 +9,7 @@ works on local disk and on the cluster's shared storage.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -55,6 +55,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return (reader if columns is None else reader.schema(StructType.fromJson(columns))).load(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable = ()) -> None:
+    """Replace those partitions of a table that ``df`` has rows for, and leave
+    partitions named in ``emptied`` without rows. All others stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(FORMAT).partitionBy(column).save(path)
+    nothing = df.drop(column).limit(0).coalesce(1)
+    for value in emptied:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        nothing.write.mode("overwrite").format(FORMAT).save(f"{path}/{column}={name}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a record) in one call."""
     fs, hpath = _fs(spark, path)
