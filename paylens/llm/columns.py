@@ -53,32 +53,32 @@ BITMAP_BITS, ROW_BITS = 26, 15
 
 
 def _flagged(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
-    """``rows`` with ``_likely``: whether ``column`` may occur in ``members``.
+    """``rows`` packed as ``row``, with ``likely``: whether ``column`` may occur in ``members``.
 
     No row is moved: a bitmap of fixed size is sent to every executor."""
     place = F.shiftrightunsigned(F.xxhash64(column), 64 - BITMAP_BITS)
     bit = (place % 2**ROW_BITS).cast("int")
-    bitmap = members.groupBy(F.shiftright(place, ROW_BITS).alias("_row")).agg(
-        F.bitmap_construct_agg(bit.cast("long")).alias("_bits")
+    bitmap = members.groupBy(F.shiftright(place, ROW_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(bit.cast("long")).alias("bits")
     )
-    byte = F.expr("conv(hex(substring(_bits, _bit div 8 + 1, 1)), 16, 10)").cast("int")
-    likely = byte.bitwiseAND(F.expr("shiftleft(1, _bit % 8)")) != 0
+    byte = F.expr("conv(hex(substring(bits, bit div 8 + 1, 1)), 16, 10)").cast("int")
+    likely = byte.bitwiseAND(F.expr("shiftleft(1, bit % 8)")) != 0
     return (
-        rows.withColumns({"_row": F.shiftright(place, ROW_BITS), "_bit": bit})
-        .join(F.broadcast(bitmap), "_row", "left")
-        .withColumn("_likely", F.coalesce(likely, F.lit(False)))
+        rows.select(F.struct("*").alias("row"), F.shiftright(place, ROW_BITS).alias("part"), bit.alias("bit"))
+        .join(F.broadcast(bitmap), "part", "left")
+        .select("row", F.coalesce(likely, F.lit(False)).alias("likely"))
     )
 
 
 def likely_members(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` may occur in ``members``: all that do, and few
     others, so that an exact join after it has few rows to move."""
-    return _flagged(rows, members, column).where("_likely").select(rows.columns)
+    return _flagged(rows, members, column).where("likely").select("row.*")
 
 
 def without_members(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` does not occur in ``members`` (nulls stay);
     only likely members are moved to find out."""
     flagged = _flagged(rows, members, column)
-    doubtful = flagged.where("_likely").select(rows.columns).join(members.select(column), column, "left_anti")
-    return flagged.where("not _likely").select(rows.columns).unionByName(doubtful)
+    doubtful = flagged.where("likely").select("row.*").join(members.select(column), column, "left_anti")
+    return flagged.where("not likely").select("row.*").unionByName(doubtful)

@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ LETTERS_END = 0x40000
 # change little beyond this many.
 TEXTS_PER_LANGUAGE = 2_000
 UNDETERMINED = "und"
+# Letters and distinct n-grams that are worked on at once.
+PIECE = 250_000
+GRAMS = 4096
 
 
 @cache
@@ -48,35 +52,55 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The bundled vector of each text, and whether the text has a letter.
 
     Runs of other characters count as one gap between words; each text is
-    enclosed in gaps."""
-    points = np.frombuffer("\0".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
-    owner = np.repeat(np.arange(len(texts)), lengths)
+    enclosed in gaps. Vectors add up, so a long text is taken in pieces, and so
+    are the n-grams: memory depends neither on a text's length nor on its script."""
+    vectors, has_letter = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts), bool)
+    pieces, owners, held = [], [], 0
+    for owner, text in enumerate(texts):
+        for at in range(0, len(text), PIECE):
+            pieces.append(text[at : at + PIECE])
+            owners.append(owner)
+            held += len(pieces[-1])
+            if held >= PIECE:
+                _bundle(pieces, np.array(owners), vectors, has_letter)
+                pieces, owners, held = [], [], 0
+    if pieces:
+        _bundle(pieces, np.array(owners), vectors, has_letter)
+    return vectors, has_letter
+
+
+def _bundle(pieces: list[str], owners: np.ndarray, vectors: np.ndarray, has_letter: np.ndarray) -> None:
+    """Add the n-grams of ``pieces`` to the vectors of the texts they belong to."""
+    points = np.frombuffer("\0".join(["", *pieces, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    owner = np.repeat(owners, np.fromiter((len(t) + 1 for t in pieces), np.int64, len(pieces)))
     symbols = letter_symbols()[np.minimum(points[1:], LETTERS_END)]
-    ends = np.cumsum(lengths) - 1
-    kept = (symbols > 0) | np.concatenate([[True], symbols[:-1] > 0])
-    kept[ends] = True
-    symbols, owner = symbols[kept], owner[kept]
-    has_letter = np.bincount(owner, symbols > 0, len(texts)) > 0
-    # Each text ends with a gap, which also opens the next one.
-    symbols = np.concatenate([[0], symbols])
+    has_letter[owner[symbols > 0]] = True
+    # The first of several gaps in a row stays; each piece ends with one, which also opens the next piece.
+    kept = (symbols > 0) | np.concatenate([[False], symbols[:-1] > 0])
+    symbols, owner = np.concatenate([[0], symbols[kept]]), owner[kept]
     alphabet, codes = np.unique(symbols, return_inverse=True)
     size = len(alphabet)
-    grams = np.zeros(len(codes) - NGRAM + 1, dtype=np.int64)
+    grams = np.zeros(max(0, len(codes) - NGRAM + 1), dtype=np.int64)
     for place in range(NGRAM):
-        grams = grams * size + codes[place : len(codes) - NGRAM + 1 + place]
+        grams = grams * size + codes[place : place + len(grams)]
     # An n-gram belongs to the text of its middle letter, so a gap may be shared.
-    owner = owner[: len(grams)]
     middle = symbols[1 : 1 + len(grams)] > 0
-    grams, owner = grams[middle], owner[middle]
+    grams, owner = grams[middle], owner[: len(grams)][middle]
+    first, rows = owners[0], owners[-1] - owners[0] + 1
     distinct, column = np.unique(grams, return_inverse=True)
-    vectors = np.ones((len(distinct), DIMENSIONS), dtype=np.int8)
-    rest = distinct
-    for place in range(NGRAM):
-        rest, code = np.divmod(rest, size)
-        vectors *= np.roll(letter_vectors(), place, axis=1)[alphabet[code] % 4096]
-    counts = np.bincount(owner * len(distinct) + column, minlength=len(texts) * len(distinct))
-    return counts.reshape(len(texts), -1).astype(np.float32) @ vectors.astype(np.float32), has_letter
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    for at in range(0, len(distinct), GRAMS):
+        some = distinct[at : at + GRAMS]
+        begin, end = np.searchsorted(column, (at, at + len(some)))
+        bound = np.ones((len(some), DIMENSIONS), dtype=np.int8)
+        rest = some
+        for place in range(NGRAM):
+            rest, code = np.divmod(rest, size)
+            bound *= np.roll(letter_vectors(), place, axis=1)[alphabet[code] % 4096]
+        places = (owner[begin:end] - first) * len(some) + column[begin:end] - at
+        counts = np.bincount(places, minlength=rows * len(some)).reshape(rows, -1)
+        vectors[first : first + rows] += counts.astype(np.float32) @ bound.astype(np.float32)
 
 
 def _in_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -89,8 +113,9 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
     ``TEXTS_PER_LANGUAGE`` texts of each, chosen by a hash of the text. Rows
     without a language or text are left out."""
     rows = small_batches(labelled).select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text")).dropna()
+    # One row per language, far smaller than the prototypes that the driver gets: no text is moved for it.
     shares = rows.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count("*")).alias("share"))
-    chosen = rows.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
+    chosen = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -151,15 +176,23 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], id_column: str =
     return rows.withColumnRenamed("key", id_column)
 
 
-def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], language_column: str = "lang") -> DataFrame:
     """``docs``, all columns, without the rows whose ``text`` is null or has no
-    letter. A text in a language that was not learned stays, also when none was."""
+    letter. Where there is a column for the language, a missing one is filled in
+    with the predicted one. A text in a language that was not learned stays, also
+    when none was."""
     classify = _classifier(prototypes)
+    place = docs.columns.index(language_column) if language_column in docs.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _in_runs(batch):
-                _, _, has_letter = classify(part.column("text").to_pylist())
+                found, _, has_letter = classify(part.column("text").to_pylist())
+                if place is not None:
+                    known = part.column(place)
+                    found = pa.array([None if k == UNDETERMINED else k for k in found], pa.string()).cast(known.type)
+                    columns = [*part.columns[:place], pc.coalesce(known, found), *part.columns[place + 1 :]]
+                    part = pa.RecordBatch.from_arrays(columns, schema=part.schema)
                 yield part.filter(pa.array(has_letter, pa.bool_()))
 
     return small_batches(docs).mapInArrow(run, docs.schema)

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.columns import keyed_text, likely_members, slices
-from paylens.llm.components import components
 from paylens.llm.words import SLICE, HashedWords
+from paylens.operators.components import components
 from paylens.session import new_run_folder
 
 WORDS = 5
@@ -39,7 +39,7 @@ PERCENT = 80
 # compare one by one; the result is the same.
 LEADER_TURNS = 2
 # Hashes that one task of the counting step holds, about.
-HASHES_PER_GROUP = 2_000_000
+HASHES_PER_GROUP = 1_000_000
 # Hashes that a task gathers before it deals them into groups, about.
 HASHES_HELD = 500_000
 

@@ -6,7 +6,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 
-SLICE = 1_000_000
+SLICE = 500_000
 
 
 @cache

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from paylens.llm import components, decontaminate, exact_dedup, line_dedup, ngram_join
+from paylens.llm import decontaminate, exact_dedup, line_dedup, ngram_join
+from paylens.operators import components
 
 
 def test_exact_copies(documents):
@@ -59,6 +62,11 @@ def test_pipeline_keeps_one_row_of_each_text(spark, documents):
     assert sorted(r.text for r in exact.collect()) == sorted({t for _, t in rows})
     left = corpus_pipeline.drop_near_copies(spark, table, "")
     assert left.columns == exact.columns == table.columns
+    # Columns whose names clash with working columns keep their values.
+    for kept in (left, exact):
+        assert {(r.key, r.line, r._row) for r in kept.collect()} == {("k", 1, 2)}
+    clash = table.withColumn("row_key", F.lit("mine")).withColumn("part", F.lit("p")).withColumn("bits", F.lit("b"))
+    assert {(r.row_key, r.part, r.bits) for r in corpus_pipeline.drop_near_copies(spark, clash, "").collect()} == {("mine", "p", "b")}
     got = [(r.doc_id, r.text[:5]) for r in left.collect()]
     assert sorted(got, key=str) == sorted([(1, "a b"), (2, "c d"), (2, "e f"), (None, "g h"), (7, near[:5]), (7, "i j")], key=str)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import collections
 import math
 import os
+import random
 import re
+import resource
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,18 @@ from pyspark.sql import functions as F
 from paylens.llm import html_text, language_id, language_model, surrogates
 
 
+def test_long_texts_take_bounded_memory():
+    """Pieces of a text add up to its vector; a script of very many letters needs no more memory."""
+    draw = random.Random(3)
+    text = "".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(600_000))
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    language_id.text_vectors([text])
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 400_000
+    words = "the quick brown fox jumps over the lazy dog " * 20_000
+    (whole, half), _ = language_id.text_vectors([words, words[: len(words) // 2]])
+    assert whole @ half / (whole @ whole * (half @ half)) ** 0.5 > 0.9999
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
@@ -26,6 +40,9 @@ def test_held_out_languages(spark, corpus, documents):
     got = {r.doc_id: (r.lang_pred, r.score > 0) for r in language_id.predict(odd, prototypes).collect()}
     assert got == {1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("en", True), 5: ("und", False)}
     assert [r.doc_id for r in language_id.keep_identified(odd, prototypes).collect()] == [4]
+    labelled = odd.withColumn("lang", F.when(F.col("doc_id") == 4, None).otherwise("xx"))
+    kept = language_id.keep_identified(labelled, prototypes)
+    assert [(r.doc_id, r.lang, r._row) for r in kept.collect()] == [(4, "en", 2)] and kept.columns == labelled.columns
     unlabelled = language_id.learn(odd.withColumn("lang", F.lit(None).cast("string")))
     assert [r.doc_id for r in language_id.keep_identified(odd, unlabelled).collect()] == [4]
     assert language_id.learn(documents([]).withColumn("lang", F.lit("en"))) == {}
