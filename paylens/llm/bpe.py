@@ -32,7 +32,7 @@ from paylens.llm.columns import keyed_text, slices
 
 WORD_FILE = "word_bpe_49k.json"
 # Words and token pairs that a task remembers, and letters in one trie: these bound its memory.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_PAIRS = 1_000_000
 TRIE_LETTERS = 400_000
 WORD_END = "</w>"
@@ -184,53 +184,60 @@ def _definition(spark: SparkSession, path: str | None):
 
 
 def encode(
-    docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False
 ) -> DataFrame:
-    """Tokens of every whole text: ``id_column``, ``token_ids`` (array of int).
+    """Tokens of every whole text: ``id_column``, ``token_ids`` (array of int) and,
+    if asked for, ``decoded``: the text that they are decoded to.
 
     Equal to the tokenizers library without special tokens added, truncation or
     padding. One row per input row, repeated rows included; a null or empty text
-    has no tokens; other columns are ignored.
-    """
+    has no tokens; other columns are ignored."""
     definition = _definition(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder, texts_of = WordEncoder(definition.value), TokenTexts(definition.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = encoder.encode(part.column("text").to_pylist())
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), pa.ListArray.from_arrays(ends, flat)], names=["key", "token_ids"]
-                )
+                tokens = pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]))
+                columns = {"key": part.column("key"), "token_ids": tokens}
+                if decoded:
+                    columns["decoded"] = texts_of.decode(tokens)
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema[id_column].dataType.simpleString()
-    rows = keyed_text(docs, id_column, text_column).mapInArrow(run, f"key {kind}, token_ids array<int>")
-    return rows.withColumnRenamed("key", id_column)
+    schema = f"key {kind}, token_ids array<int>" + (", decoded string" if decoded else "")
+    return keyed_text(docs, id_column, text_column).mapInArrow(run, schema).withColumnRenamed("key", id_column)
+
+
+class TokenTexts:
+    """Decodes lists of tokens: their texts joined by one space, special tokens
+    kept, as the tokenizers library decodes with a vocabulary that names no decoder."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        texts = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.vocabulary = pa.array([texts.get(i) for i in range(max(texts) + 1)])
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        ends = pa.array(np.cumsum([0, *pc.list_value_length(ids).to_pylist()], dtype=np.int32))
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self.vocabulary.take(ids.flatten())), " ")
 
 
 def decode(tokens: DataFrame, tokenizer: str | None = None, ids_column: str = "token_ids") -> DataFrame:
-    """``tokens`` with the column ``decoded``: the token texts joined by one
-    space, special tokens kept, as the tokenizers library decodes with a
-    vocabulary that names no decoder. A null or empty list gives an empty text;
-    an existing column ``decoded`` is replaced."""
+    """``tokens`` with the column ``decoded``: the text of each list of tokens. A
+    null or empty list gives an empty text; an existing column ``decoded`` is replaced."""
     definition = _definition(tokens.sparkSession, tokenizer)
     tokens = tokens.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec = json.loads(definition.value)
-        texts = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        vocabulary = pa.array([texts.get(i) for i in range(max(texts) + 1)])
+        texts_of = TokenTexts(definition.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                ids = part.column(ids_column).fill_null([])
-                words = pa.ListArray.from_arrays(
-                    pa.array(np.cumsum([0, *pc.list_value_length(ids).to_pylist()], dtype=np.int32)),
-                    vocabulary.take(ids.flatten()),
-                )
-                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(words, " ")], names=[*part.schema.names, "decoded"])
+                texts = texts_of.decode(part.column(ids_column).fill_null([]))
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "decoded"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema]
     return tokens.mapInArrow(run, ", ".join([*fields, "decoded string"]))
@@ -238,8 +245,8 @@ def decode(tokens: DataFrame, tokenizer: str | None = None, ids_column: str = "t
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Per document the token count, digests of the ids (decimal, joined by one
-    space) and of the decoded text, and the tokens."""
-    return decode(encode(docs)).select(
+    space) and of the decoded text, and the tokens. One Python worker encodes and decodes."""
+    return encode(docs, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

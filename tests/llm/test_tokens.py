@@ -22,6 +22,7 @@ def test_encoding_equals_the_library(documents):
     got = sorted((r.doc_id, r.token_ids, r.decoded) for r in table.collect())
     ids = [(n, library.encode(t or "", add_special_tokens=False).ids) for n, t in rows]
     assert got == sorted((n, i, library.decode(i, skip_special_tokens=False)) for n, i in ids)
+    assert got == sorted((r.doc_id, r.token_ids, r.decoded) for r in bpe.encode(documents(rows), decoded=True).collect())
 
 
 @settings(max_examples=300, deadline=None)
