@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from paylens.llm.columns import small_batches
 
-# Elements without readable text.
-SKIPPED = "script style noscript template textarea select button iframe object svg math canvas video audio head title".split()
+# Elements whose content is no mark-up: all up to their closing tag is skipped.
+RAW = "script style noscript textarea iframe title".split()
+# Elements whose text is not read: controls, pictures, and what stands in for media that don't play.
+SILENT = set("template select button object svg canvas video audio".split())
 # Elements that do not end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr math mfrac mi mn mo mrow msqrt msub msup mtext".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold a page's text whatever their names say.
@@ -35,6 +37,8 @@ WHOLE = set("html body main article".split())
 # An opening tag of these ends an open one of the same name.
 SELF_ENDING = set("p li dt dd tr td th option".split())
 FURNITURE_TAGS = set("nav header footer aside form menu dialog".split())
+# Elements that are one piece of text: a name with other words too, such as "notice-period", says what it is about.
+TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption".split())
 # Words in class, id and role attributes that name page furniture.
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -43,7 +47,7 @@ FURNITURE_WORDS = set(
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|$)|<(" + "|".join(SKIPPED) + r")\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<(" + "|".join(RAW) + r")(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
@@ -51,8 +55,8 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 # Names that only say what a page has or lacks.
 STATES = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]+", re.I)
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# An element that holds more than this share of a page's text, and more letters
-# than a notice has, is the page and no furniture.
+# An element that holds the headline, more than this share of a page's text and
+# more letters than a notice has, is the page and no furniture.
 PAGE_SHARE, PAGE_LETTERS = 0.9, 300
 
 FEATURES = ["words", "linked", "words_before", "linked_before", "words_after", "linked_after", "article", "furniture"]
@@ -67,6 +71,14 @@ LABELLED_BLOCKS = [
     (70, 0.0, 5, 0.0, 90, 0.0, 0, 0, 1), (90, 0.02, 70, 0.0, 30, 0.0, 0, 0, 1), (30, 0.0, 90, 0.02, 45, 0.1, 0, 0, 1),
     (45, 0.1, 30, 0.0, 20, 0.0, 0, 0, 1), (20, 0.0, 45, 0.1, 4, 1.0, 0, 0, 1), (7, 0.0, 50, 0.0, 60, 0.0, 0, 0, 1),
     (5, 0.0, 35, 0.0, 48, 0.0, 0, 0, 1), (25, 0.1, 8, 0.0, 33, 0.0, 0, 0, 1),
+    # short notes: a few words without links, among others like them
+    (1, 0.0, 0, 0.0, 2, 0.0, 0, 0, 1), (2, 0.0, 1, 0.0, 2, 0.0, 0, 0, 1), (2, 0.0, 2, 0.0, 0, 0.0, 0, 0, 1),
+    # the last words of an article
+    (5, 0.0, 1, 0.0, 0, 0.0, 1, 0, 1), (7, 0.0, 3, 0.0, 0, 0.0, 1, 0, 1), (12, 0.0, 1, 0.0, 0, 0.0, 1, 0, 1), (6, 0.0, 9, 1.0, 0, 0.0, 1, 0, 1),
+    (5, 0.0, 30, 0.0, 0, 0.0, 0, 0, 1), (8, 0.0, 6, 0.0, 0, 0.0, 0, 0, 1),
+    # what comes first or right after the menu, with or without a marked article
+    (6, 0.0, 1, 1.0, 57, 0.0, 0, 0, 1), (5, 0.0, 2, 1.0, 45, 0.0, 0, 0, 1), (3, 0.0, 1, 1.0, 30, 0.0, 0, 0, 1), (8, 0.0, 4, 1.0, 90, 0.0, 0, 0, 1),
+    (5, 0.0, 0, 0.0, 40, 0.0, 0, 0, 1), (9, 0.0, 0, 0.0, 5, 0.0, 0, 0, 1), (6, 0.0, 0, 0.0, 70, 0.0, 1, 0, 1), (4, 0.0, 0, 0.0, 0, 0.0, 1, 0, 1),
     # menus, adverts, notices and footers by their mark-up, also long ones and inside an article
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0), (1, 1.0, 1, 1.0, 7, 0.0, 0, 1, 0), (7, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0),
     (18, 0.0, 70, 0.0, 0, 0.0, 0, 1, 0), (60, 0.0, 40, 0.0, 35, 0.0, 0, 1, 0), (35, 0.0, 60, 0.0, 50, 0.0, 1, 1, 0),
@@ -78,13 +90,15 @@ LABELLED_BLOCKS = [
 ]
 
 
-def text_blocks(page: str) -> tuple[list[tuple[str, float, int, int]], list[int]]:
+def text_blocks(page: str) -> tuple[list[tuple[str, float, int, int]], list[int], list[bool]]:
     """Text, linked share, in an article, innermost furniture around it - of each
-    block in page order; and of each furniture element the next one around it.
-    Furniture is numbered in page order; 0 is the page itself."""
+    block in page order; and of each furniture element the next one around it,
+    and whether a headline is inside. Furniture is numbered in page order; 0 is
+    the page itself."""
     stack: list[tuple[str, bool, int]] = []  # open elements: name, in an article, in which furniture
     blocks: list[tuple[str, float, int, int]] = []
-    around = [0]
+    around, headed = [0], [True]
+    silent: list[int] = []  # open silent elements: how many others are open around each
     parts: list[str] = []
     linked, in_link, where = 0, False, (False, 0)
 
@@ -95,11 +109,20 @@ def text_blocks(page: str) -> tuple[list[tuple[str, float, int, int]], list[int]
 
     for token in TOKENS.finditer(page):
         _, closing, name, attributes, text = token.groups()
+        if text is not None and silent:
+            continue
         if text is not None:
             parts.append(text)
             linked += in_link and len(html.unescape(text).split())
             continue
         name = (name or "br").lower()
+        if name in SILENT:
+            # Pictures may close themselves.
+            if closing:
+                silent = silent[:-1]
+            elif not attributes.endswith("/"):
+                silent.append(len(stack))
+            continue
         if name in INLINE:
             if name == "a":
                 in_link = not closing
@@ -116,23 +139,36 @@ def text_blocks(page: str) -> tuple[list[tuple[str, float, int, int]], list[int]
         if closing:
             while any(e[0] == name for e in stack) and stack.pop()[0] != name:
                 pass
+            # One that was never closed ends with the element around it.
+            silent = [depth for depth in silent if depth <= len(stack)]
         elif name not in VOID:
             if name in SELF_ENDING and stack and stack[-1][0] == name:
                 stack.pop()
             article, furniture = stack[-1][1:] if stack else (False, 0)
-            named = name in FURNITURE_TAGS or name not in WHOLE and _names_furniture(attributes)
+            named = name in FURNITURE_TAGS or name not in WHOLE and _names_furniture(attributes, name in TEXT_TAGS)
             # The header of an article holds its headline.
             if named and not (name == "header" and article):
                 around.append(furniture)
+                headed.append(False)
                 furniture = len(around) - 1
+            outer = furniture if name in ("h1", "main") else 0
+            while outer:
+                headed[outer], outer = True, around[outer]
             stack.append((name, article or name in ("article", "main"), furniture))
         where = stack[-1][1:] if stack else (False, 0)
     end_block()
-    return blocks, around
+    return blocks, around, headed
 
 
-def _names_furniture(attributes: str | None) -> bool:
-    return any(w.lower() in FURNITURE_WORDS for a in NAMED.findall(attributes or "") for w in NAME_WORDS.findall(STATES.sub("", a)))
+def _names_furniture(attributes: str | None, only: bool = False) -> bool:
+    """Whether a name has a word for furniture; ``only``: and no other word."""
+    every = all if only else any
+    for value in NAMED.findall(attributes or ""):
+        for name in STATES.sub("", value).strip("\"'").split():
+            words = NAME_WORDS.findall(name)
+            if words and every(w.lower() in FURNITURE_WORDS for w in words):
+                return True
+    return False
 
 
 def train(spark: SparkSession) -> list[tuple]:
@@ -167,7 +203,7 @@ def extractor(nodes: list[tuple]) -> Callable[[str], str]:
         return node[0]
 
     def extract(page: str) -> str:
-        blocks, around = text_blocks(page)
+        blocks, around, headed = text_blocks(page)
         letters = [0] * len(around)
         for text, _, _, furniture in blocks:
             letters[furniture] += len(text)
@@ -175,7 +211,7 @@ def extractor(nodes: list[tuple]) -> Callable[[str], str]:
             letters[around[inner]] += letters[inner]
         marked = [0] * len(around)
         for at in range(1, len(around)):
-            whole = letters[at] > max(PAGE_LETTERS, PAGE_SHARE * letters[0])
+            whole = headed[at] and letters[at] > max(PAGE_LETTERS, PAGE_SHARE * letters[0])
             marked[at] = marked[around[at]] if whole else 1
         sizes = [(0, 0.0), *((len(text.split()), linked) for text, linked, *_ in blocks), (0, 0.0)]
         kept = [

@@ -130,3 +130,24 @@ def test_all_mentions_of_a_name_agree():
         f"{anna} {berg} came. Mrs {anna} {berg}'s son met Dr. {make('J.')} {kowal}; {berg.upper()} and {kowal} left for the berg. "
         f"Mr and Mrs {lund} saw {lund}."
     )
+
+
+WHOLE_PAGES = [
+    # made-up pages, each with all of its main text
+    ("<html><head><title>x</title><body><article><h1>Rain</h1><p>It rained all day long.</p></article>", "Rain\nIt rained all day long."),
+    ("<article><h1>A</h1><p>one two</p><video-player>play</video-player><p>three four</p><svg/><p>five six</p></article>", "A\none two\nplay\nthree four\nfive six"),
+    ('<article><h1>A</h1><p class="search-results">one two</p><p id="notice-period">three four</p><p class="ad">Buy!</p></article>', "A\none two\nthree four"),
+    ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be</p></article>", "Let x=2 be"),
+    ("<h1>News</h1><p>Rain today.</p><p>Sun tomorrow.</p>", "News\nRain today.\nSun tomorrow."),
+    ("<article><p>one two</p><div><select><option>a<option>b</div><p>three four</p><svg><text>no</text></svg></article>", "one two\nthree four"),
+    ("<article><h1>A</h1><p>" + "word " * 60 + "</p></article><div class='comments'><p>" + "chatter " * 900 + "</p></div>", "A\n" + ("word " * 60).strip()),
+    ("<article>" + "<p>very long page</p>" * 20_000 + "</article>", "\n".join(["very long page"] * 20_000)),
+]
+
+
+def test_no_main_text_is_lost(spark):
+    rows = [(n, page) for n, (page, _) in enumerate(WHOLE_PAGES)] + [(0, WHOLE_PAGES[0][0]), (90, None), (91, "")]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string"))
+    expected = [(n, text) for n, (_, text) in enumerate(WHOLE_PAGES)] + [(0, WHOLE_PAGES[0][1]), (90, ""), (91, "")]
+    assert sorted((r.page_id, r.text) for r in found.collect()) == sorted(expected)
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
