@@ -24,8 +24,29 @@ from paylens.llm.columns import keyed_text
 KEY_SETTING = "spark.paylens.surrogateKey"
 ROUNDS = 8
 
-FEMALE_NAMES = "anna clara elena emma isabel julia laura lucia maria marie martha nora olivia paula rosa sarah sofia susan".split()
-MALE_NAMES = "adam albert carlos daniel david eric felix hans james jean john louis lucas michael oscar paul peter thomas".split()
+# Common names; one is replaced by another of its own list.
+FEMALE_NAMES = (
+    "aisha alice amelia ana anna anne beatriz camille carla carmen carolina chiara clara claire elena elisa emily emma eva fatima "
+    "florence francesca grace greta hannah helen ines ingrid irene isabel jane julia karen katharina laura lea lena leonie lucia "
+    "manon margaret maria marie marta martha mei mia nina nora olivia paula priya rachel rosa sara sarah sofia sophie susan teresa yuki"
+).split()
+MALE_NAMES = (
+    "adam ahmed albert alejandro andreas antonio arjun arthur ben carlos charles daniel david diego edward emil eric felix fernando "
+    "francisco frank george giovanni hans henry hugo ivan jack jakob james javier jean john jonas jorge jose juan julien karl kenji "
+    "leon louis lucas luis manuel marco mark martin michael miguel omar oscar pablo paul pedro peter pierre robert simon thomas victor wei"
+).split()
+FAMILY_NAMES = (
+    "anderson bauer becker bernard blanc brown chen clark davies diaz dubois evans fernandez fischer fontaine garcia girard gomez "
+    "gonzalez hall hernandez hoffmann hughes jackson johnson jones keller khan kim klein kowalski lambert lee lefebvre lopez martinez "
+    "meyer miller moore moreau moreno muller nguyen patel perez petit ramirez richter rivera robinson rossi roux ruiz sanchez schmidt "
+    "schneider schulz silva singh smith suzuki tanaka taylor torres wagner walker wang weber white williams wilson wolf wright yang zhang"
+).split()
+CYRILLIC_FEMALE_NAMES = "алина анна вера дарья елена ирина ксения мария наталья ольга светлана татьяна".split()
+CYRILLIC_MALE_NAMES = "алексей андрей борис виктор дмитрий иван михаил николай олег павел сергей юрий".split()
+NAME_LISTS = {
+    "female": FEMALE_NAMES, "male": MALE_NAMES, "family": FAMILY_NAMES, "cyrillic female": CYRILLIC_FEMALE_NAMES, "cyrillic male": CYRILLIC_MALE_NAMES,
+}
+KNOWN_NAMES = {name: kind for kind, names in NAME_LISTS.items() for name in names}
 FEMALE_TITLES = "Mrs Ms Miss Madam Frau Madame Mme Señora Sra".split()
 MALE_TITLES = "Mr Sir Herr Monsieur Señor Sr".split()
 TITLES = FEMALE_TITLES + MALE_TITLES + "Dr Prof".split()
@@ -86,6 +107,12 @@ class Surrogates:
 
     def __init__(self, key: bytes):
         self.key = key
+        # Each list in an order that the key draws. A name becomes the next one in
+        # that ring, so none stays as it is and no two become the same.
+        self.next_name = {}
+        for names in NAME_LISTS.values():
+            ring = sorted(names, key=lambda name: hashlib.blake2b(name.encode(), key=hashlib.sha256(key).digest()).digest())
+            self.next_name |= dict(zip(ring, ring[1:] + ring[:1]))
 
     def shift(self, values: list[int], sizes: list[int], kind: str) -> list[int]:
         """A permutation of all value lists with these sizes: one half after
@@ -129,18 +156,20 @@ class Surrogates:
         return " ".join(word if word.rstrip(".") in TITLES else self.name(word) for word in value.split(" "))
 
     def name(self, value: str) -> str:
-        """A known first name becomes another of its gender, any other name a new one."""
-        for gender, names in (("female", FEMALE_NAMES), ("male", MALE_NAMES)):
-            if value.lower() in names:
-                found = names[self.shift([names.index(value.lower())], [len(names)], gender)[0]]
-                return found.upper() if value.isupper() and len(value) > 1 else found.title() if value[0].isupper() else found
-        return self.text(value, "name", lambda v: v not in FEMALE_NAMES and v not in MALE_NAMES)
+        """A known name becomes another of its list - its gender and script, or
+        family names -, any other name a new one."""
+        found = self.next_name.get(value.lower())
+        if found is None:
+            return self.text(value, "name", lambda v: v not in KNOWN_NAMES)
+        return found.upper() if value.isupper() and len(value) > 1 else found.title() if value[0].isupper() else found
 
     def apply(self, text: str) -> tuple[str, list[dict]]:
         """The text with surrogates, and where each one replaced what kind."""
         if not MAYBE.search(text):
             return text, []
         hits = [(found.start(), found[0], next(k for k in PATTERNS if found[k] is not None)) for found in FINDER.finditer(text)]
+        # A plain run of digits is a card number only if its checksum says so.
+        hits = [hit for hit in hits if hit[2] != "card" or not hit[1].isdecimal() or passes_card_check(hit[1])]
         parts, entities, end = [], [], 0
         for start, value, kind in sorted(hits + mentions(text, [value for _, value, kind in hits if kind == "name"]), key=lambda h: (h[0], -len(h[1]))):
             # A name inside another value went with it.

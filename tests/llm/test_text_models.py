@@ -109,6 +109,24 @@ def test_surrogates(documents):
     assert len({make("card", f"411111111111{n:04}") for n in range(2000)}) == 2000
 
 
+def test_names_change_under_every_key():
+    """No known name stays, and none becomes the surrogate of two."""
+    for n in range(300):
+        make = surrogates.Surrogates(f"key {n}".encode()).name
+        for names in surrogates.NAME_LISTS.values():
+            found = [make(name) for name in names]
+            assert sorted(found) == sorted(names) and not any(map(str.__eq__, found, names))
+    made_up = [f"Name{chr(97 + a)}{chr(97 + b)}" for a in range(26) for b in range(26)]
+    found = list(map(surrogates.Surrogates(b"key").name, made_up))
+    assert len(set(found)) == len(made_up) and not any(map(str.__eq__, found, made_up))
+
+
+def test_order_numbers_are_no_cards():
+    # Made-up numbers: the first is a valid card number, the others fail its checksum.
+    text = "4111111111111111 4111111111111112 1700000000001"
+    assert [e["start"] for e in surrogates.Surrogates(b"key").apply(text)[1]] == [0]
+
+
 def test_national_phone_numbers():
     # Made-up numbers.
     phones = ["555-123-4567", "020 7946 0958", "1-800-555-0199", "030/1234567", "01 23 45 67 89", "612 34 56 78", "555.123.4567", "(020) 7946 0958"]
