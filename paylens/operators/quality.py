@@ -81,6 +81,9 @@ def column_profile(feed: DataFrame) -> DataFrame:
         ).alias("cell")
     ).select("cell.*")
     per_value = cells.groupBy("pos", "column_name", "value", "is_text").agg(M.rows().alias("n"))
+    # Every column has a row, also when the feed has none.
+    named = feed.sparkSession.createDataFrame([(i, c, None, False, 0) for i, c in enumerate(columns)], per_value.schema)
+    per_value = per_value.unionByName(named)
     blank = F.col("is_text") & F.col("value").isNotNull() & (F.trim(F.col("value")) == "")
     profile = per_value.groupBy("pos", "column_name").agg(
         F.sum("n").alias("rows"),

@@ -40,7 +40,9 @@ def test_job_on_empty_delivery(spark, empty_tables, name):
     rows = getattr(jobs, name)(spark, empty_tables).collect()
     if name in ("executive_kpi_mart", "kpi_cards", "dq_audit_counts", "merchant_concentration"):
         assert len(rows) == 1
-    elif name != "column_profile":
+    elif name == "column_profile":
+        assert len(rows) == 11 and all(tuple(r)[1:] == (0, 0, 0, 0, None) for r in rows)
+    else:
         assert rows == []
 
 
