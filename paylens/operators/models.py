@@ -185,7 +185,8 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 11, max_rounds:
 # --- merchant value forecast -------------------------------------------------------
 
 FORECAST_DAYS = 30
-LEVEL_DAYS = 28
+# Half a year: most merchants are paid so rarely that a few weeks say little.
+LEVEL_DAYS = 182
 SEASON_WEEKS = 8
 
 
@@ -209,10 +210,14 @@ def last_delivered_day(feed: DataFrame) -> Column:
 def merchant_gmv_forecast(gold: DataFrame, as_of: Column, days: int = FORECAST_DAYS) -> DataFrame:
     """Daily value forecast per merchant for the ``days`` days after ``as_of``,
     the last day of its history: the merchant's mean daily value
-    over the last four weeks (days without payments count as zero), scaled by
-    its weekday profile over the last eight weeks. A merchant that has been
-    quiet for that long is forecast at zero."""
-    daily = merchant_daily_gmv(gold)
+    over the last half year (days without payments count as zero), scaled by
+    its weekday profile over the last eight weeks. A merchant without
+    payments in those eight weeks is forecast at zero."""
+    return forecast_days(merchant_daily_gmv(gold), as_of, days)
+
+
+def forecast_days(daily: DataFrame, as_of: Column, days: int = FORECAST_DAYS) -> DataFrame:
+    """The forecast from ``daily`` values (``merchant_id``, ``transaction_date``, ``gmv``)."""
     season_start = F.date_sub(as_of, 7 * SEASON_WEEKS - 1)
     level_start = F.date_sub(as_of, LEVEL_DAYS - 1)
     history = daily.filter(F.col("transaction_date") <= as_of)
@@ -234,10 +239,34 @@ def merchant_gmv_forecast(gold: DataFrame, as_of: Column, days: int = FORECAST_D
     )
     joined = horizon.join(weekday, ["merchant_id", "dow"], "left")
     factor = F.when(F.col("season_mean") > 0, F.coalesce(F.col("dow_mean"), F.lit(0.0)) / F.col("season_mean")) \
-        .otherwise(F.lit(1.0))
+        .otherwise(F.lit(0.0))
     return joined.select(
         "merchant_id", "forecast_date", F.col("horizon_day").cast("int"),
         F.greatest(F.lit(0.0), F.col("level") * factor).alias("forecast_gmv"),
         F.col("active_days").cast("bigint").alias("history_days"),
     )
 
+
+def held_out_values(gold: DataFrame, first: Column, days: int = FORECAST_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Successful daily value per merchant, split into the history before the day
+    ``first`` and the held-out ``days`` from it on."""
+    daily = (
+        gold.where(M.status_is(R.SUCCESS) & F.col("transaction_date").isNotNull())
+        .groupBy("merchant_id", "transaction_date").agg(M.money_sum("amount").alias("gmv"))
+    )
+    date = F.col("transaction_date")
+    return daily.where(date < first), daily.where((date >= first) & (date < F.date_add(first, days)))
+
+
+def forecast_accuracy(forecast: DataFrame, actual: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per merchant tier the value forecast over the held-out days, what it turned
+    out to be, and the sum of all merchants' errors. Merchants without a forecast don't count."""
+    expected = forecast.groupBy("merchant_id").agg(F.sum("forecast_gmv").alias("expected"))
+    found = actual.groupBy("merchant_id").agg(F.sum("gmv").alias("found"))
+    tiers = gold.groupBy("merchant_id").agg(F.max("merchant_tier").alias("merchant_tier"))
+    both = expected.join(tiers, "merchant_id").join(found, "merchant_id", "left").withColumn("found", F.coalesce("found", F.lit(0.0)))
+    error = M.money_sum(F.abs(F.col("expected") - F.col("found")))
+    return both.groupBy("merchant_tier").agg(
+        F.count("*").alias("merchants"), M.money_sum("found").alias("actual_gmv"), M.money_sum("expected").alias("forecast_gmv"),
+        error.alias("abs_error"),
+    ).withColumn("error_pct", M.pct(F.col("abs_error"), F.col("actual_gmv")))

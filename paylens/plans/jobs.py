@@ -569,3 +569,12 @@ def merchant_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold = gold_fact(spark, tables_dir)
     return models.merchant_gmv_forecast(gold, models.last_delivered_day(feeds.payment_feed(spark, tables_dir)))
 
+
+def merchant_gmv_forecast_accuracy(spark: SparkSession, tables_dir: str, first: str = "2026-05-02") -> DataFrame:
+    """Forecast the thirty days from ``first`` on from the days before it, store
+    the forecasts, and compare them with what was paid."""
+    gold, start = gold_fact(spark, tables_dir), F.lit(first).cast("date")
+    history, actual = models.held_out_values(gold, start)
+    path = f"{new_run_folder(spark, 'forecast')}/daily"
+    store.write_table(models.forecast_days(history, F.date_sub(start, 1)), path)
+    return models.forecast_accuracy(store.read_table(spark, path), actual, gold)

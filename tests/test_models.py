@@ -85,3 +85,19 @@ def test_a_small_last_day_ends_the_history(spark):
     found = models.merchant_gmv_forecast(feed, models.last_delivered_day(feed)).collect()
     assert {str(r.forecast_date) for r in found if r.horizon_day == 1} == {"2026-05-01"}
     assert sum(r.forecast_gmv for r in found if r.merchant_id == "M2") > 0
+
+
+def test_forecast_of_held_out_days(spark):
+    rows = jobs.merchant_gmv_forecast_accuracy(spark, tables_dir("sf0.01")).collect()
+    actual, forecast, error = (sum(r[c] for r in rows) for c in ("actual_gmv", "forecast_gmv", "abs_error"))
+    assert error <= 0.85 * actual and abs(forecast - actual) <= 0.35 * actual
+    gold = jobs.gold_fact(spark, tables_dir("sf0.01")).where("transaction_status = 'Success'")
+    assert sum(r.merchants for r in rows) == gold.where("transaction_date < '2026-05-02'").select("merchant_id").distinct().count()
+    # The held-out days have no part in the forecast.
+    first = F.lit("2026-05-02").cast("date")
+    later = F.col("transaction_date") >= first
+    changed = gold.withColumn("amount", F.when(later, F.col("amount") * 7).otherwise(F.col("amount")))
+    before, after = (
+        sorted(map(tuple, models.forecast_days(models.held_out_values(g, first)[0], F.date_sub(first, 1)).collect())) for g in (gold, changed)
+    )
+    assert before == after and len(before) == 30 * sum(r.merchants for r in rows)
