@@ -500,6 +500,17 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("transactions"), M.gmv().alias("gmv"))
 
 
+def delivery_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all delivered transaction files, then withdraw those of the newest
+    delivery day; returns the transactions that this changes."""
+    prepare(spark)
+    root = f"{new_run_folder(spark, 'rollback')}/silver_transactions"
+    incremental.create_table(spark, root, silver_transactions(spark, tables_dir), "transaction_id")
+    lines = feeds.feed_lines(spark, tables_dir)
+    incremental.merge_transactions(spark, root, lines)
+    return incremental.rollback_changes(*incremental.withdraw_files(spark, root, jsonl.newest_transaction_files(lines)))
+
+
 def daily_delivery_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep copies of all stored layers and marts up to date through every delivery
     day; returns the dashboard's figures at the start and after each day."""
