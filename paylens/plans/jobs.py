@@ -21,6 +21,7 @@ from paylens.operators import (
     customers,
     dashboard,
     enrich,
+    history as payment_history,
     marts,
     models,
     quality,
@@ -307,11 +308,22 @@ def settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     return settlement.settlement_reconciliation(gold_fact(spark, tables_dir), feeds.settlements(spark, tables_dir))
 
 
+def merchant_balance_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return settlement.merchant_balance_ledger(gold_fact(spark, tables_dir), feeds.settlements(spark, tables_dir))
+
+
 def gmv_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return restatement.gmv_restatement(feeds.payment_feed(spark, tables_dir))
 
 
+def payment_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the features of every payment for risk models, and return them."""
+    path = f"{new_run_folder(spark, 'features')}/payment_history"
+    store.write_table(payment_history.payment_history_features(gold_fact(spark, tables_dir)), path)
+    return store.read_table(spark, path)
+
+
 # --- approximate aggregates and sampling ---------------------------------------
 
 def approx_daily_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ the typed read the BI source performs.
 Values containing a comma, quote or line break are quoted with quotes
 doubled, NULL is an empty field (an empty string is written as ``""``),
 dates are yyyy-MM-dd and doubles keep every digit needed to read back
-exactly. Each mart is a folder of part files, each with its header line.
+exactly. Each mart is a folder of files: ``header.csv`` with the one header line,
+and the rows in part files whose names follow it, so that the files joined in
+order of their names are one headed table.
 """
 
 from __future__ import annotations
@@ -12,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from paylens.sources import store
+
+HEADER_FILE = "header.csv"
 CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -26,7 +31,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 READ_OPTIONS = {
-    "header": "true",
+    "header": "false",
+    "pathGlobFilter": "part-*",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -48,9 +54,10 @@ def header_line(df: DataFrame) -> str:
 
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    store.write_text(df.sparkSession, f"{path}/{HEADER_FILE}", header_line(df) + "\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed read with a declared schema; header lines are skipped and an
-    empty field reads as NULL."""
+    """Typed read with a declared schema; the header is skipped and an empty
+    field reads as NULL."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

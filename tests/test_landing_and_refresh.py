@@ -138,7 +138,10 @@ def test_csv_round_trip_keeps_awkward_text(spark):
         "day", F.to_date(F.lit("2024-12-30"))
     )
     path = fresh_root() + "/mart"
-    csv_export.write_csv(df, path)
+    csv_export.write_csv(df.repartition(3), path)
+    files = [store.read_text(spark, f"{path}/{name}") for name in store.list_names(spark, path) if name.endswith(".csv")]
+    assert len(files) > 2 and files[0] == "id,name,value,note,day\n"
+    assert "".join(files).count("id,name,value") == 1
     back = csv_export.read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 

@@ -6,16 +6,19 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import assert_same_rows, duck, tables_dir
 from paylens.functions import rules as R
-from paylens.operators import conversion, refunds, restatement, settlement
+from paylens.operators import conversion, history, refunds, restatement, settlement
 from paylens.plans import jobs
 
 CASES = [
     ("fx_normalized_gmv", conversion.FX_NORMALIZED_GMV_SQL),
     ("refund_lag_report", refunds.REFUND_LAG_REPORT_SQL),
     ("settlement_reconciliation", settlement.SETTLEMENT_RECONCILIATION_SQL),
+    ("merchant_balance_ledger", settlement.MERCHANT_BALANCE_LEDGER_SQL),
+    ("payment_history_features", history.PAYMENT_HISTORY_FEATURES_SQL),
     ("gmv_restatement", restatement.GMV_RESTATEMENT_SQL),
 ]
 
@@ -101,10 +104,34 @@ def test_every_settlement_status(spark):
     ]
 
 
+def test_balance_carried_over_a_quiet_month(spark):
+    payments = gold(spark, [
+        ("a", "m", 10.0, "INR", "2025-01-05 10:00", "Success"), ("b", "m", 4.0, "INR", "2025-01-31 23:00", "Refunded"),
+        ("c", "m", 9.0, "INR", "2025-01-06 10:00", "Failed"), ("d", "m", 9.0, "INR", None, "Success"), ("e", "n", 1.0, "INR", "2025-02-01 00:00", "Success"),
+    ])
+    payouts = [("m", "2025-03-02", 7.5), ("m", "2025-03-30", -0.5), ("m", "2025-03-30", None), ("m", "2025-03-30", float("inf")), (None, "2025-04-01", 3.0)]
+    table = spark.createDataFrame([(m, day(d), a) for m, d, a in payouts], "merchant_id string, settled_on date, settled_amount double")
+    assert sorted(tuple(r) for r in settlement.merchant_balance_ledger(payments, table).collect()) == [
+        ("m", day("2025-01-01"), 0.0, 10.0, 4.0, 0.0, 6.0), ("m", day("2025-02-01"), 6.0, 0.0, 0.0, 0.0, 6.0),
+        ("m", day("2025-03-01"), 6.0, 0.0, 0.0, 7.0, -1.0), ("n", day("2025-02-01"), 0.0, 1.0, 0.0, 0.0, 1.0),
+    ]
+
+
+def test_history_before_each_payment(spark):
+    payments = gold(spark, [
+        ("a", "m", 10.0, "INR", "2025-01-01 00:00", "Failed"), ("b", "m", 20.0, "INR", "2025-01-08 00:00", "Success"),
+        ("c", "m", 30.0, "INR", "2025-01-08 00:00", "Success"), ("d", "n", 40.0, "INR", "2025-01-31 00:00:01", "Success"),
+        ("e", "Unknown Merchant", 50.0, "INR", "2025-01-31 00:00:01", "Failed"), ("f", "m", 60.0, "INR", None, "Success"),
+    ])
+    rows = history.payment_history_features(payments.withColumn("customer_id", F.expr("if(transaction_id = 'e', null, 'x')"))).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("a", 0, 0, None, None, True, 0, None), ("b", 1, 1, 10.0, 168.0, False, 1, 100.0), ("c", 1, 1, 10.0, 168.0, False, 1, 100.0),
+        ("d", 2, 0, 25.0, 552 + 1 / 3600, True, 0, None), ("e", 0, 0, None, None, True, 0, None),
+    ]
+
+
 def test_restated_days_equal_separate_builds(spark):
     """Each value equals that of a clean table built from what had arrived by then."""
-    from pyspark.sql import functions as F
-
     from paylens.operators import cleaning
     from paylens.sources import feeds
 
