@@ -86,6 +86,26 @@ def test_repeated_lines(documents):
     assert texts[2] == "x\n" and texts[3] == "a b c d f"
 
 
+def test_repeated_lines_equal_all_pairs(documents):
+    """Against every pair of lines, with a large group of near copies, whose first is not near to all."""
+    draw = random.Random(6)
+    base = [f"w{n}" for n in range(20)]
+    lines = [" ".join(draw.choice([w] * 12 + ["x", "y", f"v{n}"]) for w in base) for n in range(150)]
+    lines += [" ".join(draw.choice("abcdefgh") for _ in range(draw.randrange(9))) for _ in range(150)]
+    lines += ["q " * 4000 + "r", "q r", " ", ""]
+    draw.shuffle(lines)
+    rows = [(n // 4, n % 4, set(line.split())) for n, line in enumerate(lines)]
+    texts = [(n // 4, "\n".join(lines[n : n + 4])) for n in range(0, len(lines), 4)]
+    want = {doc: [] for doc, _ in texts}
+    for at, (doc, line, words) in enumerate(rows):
+        if words and any(100 * len(words & other) >= 80 * len(words | other) for _, _, other in rows[:at]):
+            want[doc].append(line)
+    assert {r.doc_id: r.removed for r in line_dedup.find_repeats(documents(texts)).collect()} == want
+    assert line_dedup.find_repeats(documents([])).count() == 0
+    # A repeated id is one document with the lines of all its rows.
+    assert [tuple(r) for r in line_dedup.find_repeats(documents([(1, "a b"), (1, "a b")])).collect()] == [(1, 2, [])]
+
+
 def edits(item, text):
     """Fewest edits of the item to some part of the text, by the full table."""
     row = [0] * (len(text) + 1)
