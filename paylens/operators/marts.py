@@ -1,14 +1,16 @@
 """The five marts built from the gold fact.
 
-Each is one grouped aggregation with partial aggregation on the map side.
-Exact distinct counts are planned by Spark as a first aggregation on
-(group, value) - shuffled on both columns, so a hot merchant's customers spread
-over many tasks - followed by a small per-group count.
+Each is a grouped aggregation with partial aggregation on the map side.
+Exact distinct counts and most frequent values come from aggregations of their
+own: first on (group, value) - shuffled on all these columns, so a hot merchant's
+customers spread over many tasks - then a small one per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions import measures as M
@@ -29,44 +31,60 @@ def mart_order(name: str) -> list:
     }[name]
 
 
+def summarize(gold: DataFrame, keys: list[str], measures: dict[str, Column], distinct: dict[str, str] | None = None,
+              frequent: dict[str, str] | None = None) -> DataFrame:
+    """One row per group of ``keys`` (one row in all without keys): the ``measures``,
+    and for named columns how many ``distinct`` values they have and which value is the
+    most ``frequent`` one (ties: the smallest). NULL values don't count.
+
+    A single aggregation of all would keep every measure for each value, and a
+    table of values for each group: buffers that outgrow memory."""
+    parts = [gold.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))]
+    for name, column in (distinct or {}).items():
+        values = gold.select(*keys, F.col(column).alias("_value")).distinct()
+        parts.append(values.groupBy(*keys).agg(F.count("_value").alias(name)))
+    for name, column in (frequent or {}).items():
+        counts = gold.where(F.col(column).isNotNull()).groupBy(*keys, F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(counts.groupBy(*keys).agg(F.min_by("_value", F.struct(-F.col("_n"), "_value")).alias(name)))
+    # Every measure is in one part only, so its largest value is its value.
+    every = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return every.groupBy(*keys).agg(*(F.max(c).alias(c) for c in every.columns if c not in keys))
+
+
 def merchants_mart(gold: DataFrame) -> DataFrame:
     """Per-merchant performance."""
     n = M.n()
-    return (
-        gold.groupBy(*MERCHANT_KEYS)
-        .agg(
-            n.alias("total_transactions"),
-            M.count_where(M.status_is(R.SUCCESS)).alias("successful_transactions"),
-            M.count_where(M.status_is(R.FAILED)).alias("failed_transactions"),
-            M.count_where(M.status_is(R.REFUNDED)).alias("refunded_transactions"),
-            M.pct(M.count_where(M.status_is(R.SUCCESS)), n).alias("transaction_success_rate"),
-            M.gmv().alias("total_gross_merchandise_value"),
-            M.money_sum("amount", M.status_is(R.REFUNDED)).alias("total_refunded_amount"),
-            M.mean("amount").alias("avg_transaction_value"),
-            M.uniq("customer_id").alias("unique_customers"),
-            M.most_frequent("transaction_hour").alias("peak_transaction_hour"),
-        )
-        .orderBy(*mart_order("merchants_mart"))
-    )
+    measures = {
+        "total_transactions": n,
+        "successful_transactions": M.count_where(M.status_is(R.SUCCESS)),
+        "failed_transactions": M.count_where(M.status_is(R.FAILED)),
+        "refunded_transactions": M.count_where(M.status_is(R.REFUNDED)),
+        "transaction_success_rate": M.pct(M.count_where(M.status_is(R.SUCCESS)), n),
+        "total_gross_merchandise_value": M.gmv(),
+        "total_refunded_amount": M.money_sum("amount", M.status_is(R.REFUNDED)),
+        "avg_transaction_value": M.mean("amount"),
+    }
+    mart = summarize(gold, MERCHANT_KEYS, measures, {"unique_customers": "customer_id"}, {"peak_transaction_hour": "transaction_hour"})
+    return mart.select(*MART_COLUMNS["merchants_mart"]).orderBy(*mart_order("merchants_mart"))
 
 
 def customers_mart(gold: DataFrame) -> DataFrame:
     """Per-customer behaviour; a NULL customer is its own row, sorted first."""
     n = M.n()
-    return (
-        gold.groupBy("customer_id")
-        .agg(
-            n.alias("total_transactions"),
-            M.gmv().alias("total_spend"),
-            M.mean("amount").alias("avg_transaction_value"),
-            M.most_frequent("payment_method").alias("favorite_payment_method"),
-            M.most_frequent("time_segment").alias("favorite_transaction_time_bucket"),
-            M.pct(M.count_where(F.col("is_weekend")), n).alias("weekend_transaction_ratio"),
-            M.count_where(F.col("amount_bucket") == R.HIGH_VALUE_BUCKET).alias("high_value_transaction_count"),
-            M.most_frequent("merchant_category").alias("merchant_category_preference"),
-        )
-        .orderBy(*mart_order("customers_mart"))
-    )
+    measures = {
+        "total_transactions": n,
+        "total_spend": M.gmv(),
+        "avg_transaction_value": M.mean("amount"),
+        "weekend_transaction_ratio": M.pct(M.count_where(F.col("is_weekend")), n),
+        "high_value_transaction_count": M.count_where(F.col("amount_bucket") == R.HIGH_VALUE_BUCKET),
+    }
+    favourites = {
+        "favorite_payment_method": "payment_method",
+        "favorite_transaction_time_bucket": "time_segment",
+        "merchant_category_preference": "merchant_category",
+    }
+    mart = summarize(gold, ["customer_id"], measures, frequent=favourites)
+    return mart.select(*MART_COLUMNS["customers_mart"]).orderBy(*mart_order("customers_mart"))
 
 
 def payment_behavior_mart(gold: DataFrame) -> DataFrame:
@@ -87,34 +105,32 @@ def payment_behavior_mart(gold: DataFrame) -> DataFrame:
 def transaction_trend_mart(gold: DataFrame) -> DataFrame:
     """Daily trend; rows without a timestamp form one NULL-date row, sorted last."""
     n = M.n()
-    return (
-        gold.groupBy("transaction_date", "transaction_month", "transaction_year")
-        .agg(
-            n.alias("daily_transactions"),
-            M.gmv().alias("daily_gmv"),
-            M.pct(M.count_where(M.status_is(R.SUCCESS)), n).alias("daily_success_rate"),
-            M.mean("amount").alias("avg_transaction_value"),
-            M.uniq("customer_id").alias("unique_customers"),
-            M.uniq("merchant_id").alias("unique_merchants"),
-            M.count_where(F.col("is_peak_hour")).alias("peak_hour_volume"),
-        )
-        .orderBy(*mart_order("transaction_trend_mart"))
-    )
+    measures = {
+        "daily_transactions": n,
+        "daily_gmv": M.gmv(),
+        "daily_success_rate": M.pct(M.count_where(M.status_is(R.SUCCESS)), n),
+        "avg_transaction_value": M.mean("amount"),
+        "peak_hour_volume": M.count_where(F.col("is_peak_hour")),
+    }
+    days = ["transaction_date", "transaction_month", "transaction_year"]
+    mart = summarize(gold, days, measures, {"unique_customers": "customer_id", "unique_merchants": "merchant_id"})
+    return mart.select(*MART_COLUMNS["transaction_trend_mart"]).orderBy(*mart_order("transaction_trend_mart"))
 
 
 def executive_kpi_mart(gold: DataFrame) -> DataFrame:
     """One-row summary (also on empty input: zero counts, other measures NULL)."""
     n = M.n()
-    return gold.agg(
-        n.alias("total_transactions"),
-        _total_gmv().alias("total_gmv"),
-        M.pct(M.count_where(M.status_is(R.SUCCESS)), n).alias("overall_success_rate"),
-        M.mean("amount").alias("avg_transaction_size"),
-        M.uniq("customer_id").alias("active_customers"),
-        M.uniq("merchant_id").alias("active_merchants"),
-        M.most_frequent("payment_method").alias("top_payment_method"),
-        M.most_frequent("transaction_hour").alias("peak_transaction_hour"),
+    measures = {
+        "total_transactions": n,
+        "total_gmv": _total_gmv(),
+        "overall_success_rate": M.pct(M.count_where(M.status_is(R.SUCCESS)), n),
+        "avg_transaction_size": M.mean("amount"),
+    }
+    mart = summarize(
+        gold, [], measures, {"active_customers": "customer_id", "active_merchants": "merchant_id"},
+        {"top_payment_method": "payment_method", "peak_transaction_hour": "transaction_hour"},
     )
+    return mart.select(*MART_COLUMNS["executive_kpi_mart"])
 
 
 def _total_gmv():
