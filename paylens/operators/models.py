@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from paylens.functions import measures as M
 from paylens.functions import rules as R
 from paylens.functions import standardize as S
-from paylens.session import shared_root
+from paylens.session import new_run_folder, shared_root
+from paylens.sources import store
 
 # --- failure risk -------------------------------------------------------------
 
@@ -81,17 +82,22 @@ def failure_risk(gold: DataFrame, model_path: str | None = None) -> DataFrame:
     """Train on non-test payments, score the held-out ones: transaction_id,
     failed, failure_probability. The fitted pipeline (and the merchant rates
     it needs) is saved under ``model_path`` for scoring new payments."""
-    shared_root(gold.sparkSession)
-    # Stored once (reliable checkpoint in the shared folder): the indexers and
-    # the optimizer then make their passes over this table, not over the
-    # whole cleaning and enrichment plan.
-    rows = labelled_payments(gold).checkpoint(eager=True)
+    # Only the columns that the model reads are stored, as tables: the indexers and the
+    # optimizer then make their passes over these, not over the whole enriched fact.
+    spark = gold.sparkSession
+    folder = new_run_folder(spark, "failure-features")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        store.write_table(df, f"{folder}/{name}")
+        return store.read_table(spark, f"{folder}/{name}")
+
+    rows = stored(labelled_payments(gold).select("transaction_id", "merchant_id", "failed", "is_test", "log_amount", *CATEGORICAL), "payments")
     train = rows.filter(~F.col("is_test"))
     test = rows.filter(F.col("is_test"))
-    rates = merchant_failure_rates(train)
-    overall = train.select(F.avg(F.col("failed").cast("double"))).scalar()
+    rates = stored(merchant_failure_rates(train), "merchant_failure_rates")
+    overall = F.lit(train.select(F.avg(F.col("failed").cast("double"))).first()[0]).cast("double")
     train_x = _with_merchant_rate(train, rates, overall).withColumn("label", F.col("failed").cast("double"))
-    model = failure_pipeline().fit(train_x)
+    model = failure_pipeline().fit(stored(train_x.select("label", "log_amount", "merchant_failure_rate", *CATEGORICAL), "training"))
     if model_path:
         model.write().overwrite().save(f"{model_path}/pipeline")
         rates.write.mode("overwrite").parquet(f"{model_path}/merchant_failure_rates")

@@ -101,3 +101,19 @@ def test_forecast_of_held_out_days(spark):
         sorted(map(tuple, models.forecast_days(models.held_out_values(g, first)[0], F.date_sub(first, 1)).collect())) for g in (gold, changed)
     )
     assert before == after and len(before) == 30 * sum(r.merchants for r in rows)
+
+
+def test_failure_model_stores_only_what_it_reads(spark, tmp_path, monkeypatch):
+    schema = ("transaction_id string, merchant_id string, amount double, transaction_status string, payment_method string, device_type string,"
+              "time_segment string, amount_bucket string, merchant_tier string, merchant_category string, transaction_hour int,"
+              "is_weekend boolean, remark string")
+    gold = spark.createDataFrame(
+        [(str(n), f"m{n % 3}", 5.0 + n, "Failed" if n % 4 == 0 else "Success", "UPI" if n % 2 else "Card", "Android",
+          "Night", "Low", "Gold", "Food", n % 24, n % 7 == 0, "not read") for n in range(80)], schema,
+    )
+    monkeypatch.setattr(models, "new_run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    assert models.failure_risk(gold).count() == 8
+    stored = {p.name: set(spark.read.parquet(str(p)).columns) for p in (tmp_path / "failure-features").iterdir()}
+    read = {"log_amount", *models.CATEGORICAL}
+    assert stored["payments"] == read | {"transaction_id", "merchant_id", "failed", "is_test"}
+    assert stored["training"] == read | {"label", "merchant_failure_rate"}
