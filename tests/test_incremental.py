@@ -150,6 +150,19 @@ def test_gold_refresh_rewrites_only_touched_dates(spark):
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
 
 
+def test_gold_refresh_of_many_dates_writes_few_files(spark):
+    """About one file for each date, not a task and two files for each."""
+    transactions, merchants = (job(spark, tables_dir("sf0.001")) for job in (jobs.silver_transactions, jobs.silver_merchants))
+    gold_path = f"{tempfile.mkdtemp(prefix='paylens-inc-')}/gold"
+    dates = transactions.select(F.to_date("transaction_timestamp").alias("transaction_date")).distinct()
+    touched = incremental.refresh_gold_dates(spark, gold_path, transactions, merchants, dates)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(touched) > 10 * tasks
+    files = [name for _, _, names in os.walk(gold_path) for name in names if name.endswith(".parquet")]
+    assert len(touched) <= len(files) < len(touched) + tasks
+    assert spark.read.parquet(gold_path).count() == transactions.count()
+
+
 def test_merchant_sent_again_is_no_change_and_malformed_lines_are_kept(spark):
     # Made-up deliveries.
     def lines(name, *texts):
