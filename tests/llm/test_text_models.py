@@ -49,6 +49,15 @@ def test_held_out_languages(spark, corpus, documents):
     assert {r.lang_pred for r in language_id.predict(odd, {}).collect()} == {"und"}
 
 
+def test_model_learns_from_every_text_in_each_pass(documents):
+    """Many words that each foretell the next one; held-out texts repeat training texts."""
+    rows = documents([(n * 4 + copy, f"left{n} right{n}") for n in range(2000) for copy in range(3)])
+    total = language_model.score_texts(rows, ~language_model.held_out()).where(language_model.held_out()).agg(
+        F.sum(F.col("score") - F.col("base_score")).alias("gain"), F.sum("n_tokens").alias("tokens")
+    ).first()
+    assert total.gain / total.tokens > 0.345
+
+
 def test_model_scores(corpus, documents):
     scores = language_model.score_texts(corpus, ~language_model.held_out()).withColumn("held_out", language_model.held_out())
     total = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
