@@ -9,6 +9,7 @@ import pytest
 
 from support import tables_dir
 from paylens.plans import jobs, refresh
+from paylens.session import prepare
 
 
 @pytest.fixture
@@ -55,3 +56,16 @@ def test_merchant_rows_are_combined_before_the_shuffle(spark, deliveries):
     feeds, _ = deliveries
     plan = jobs.repeat_customer_rate_by_merchant(spark, feeds)._jdf.queryExecution().executedPlan().toString()
     assert "payment_feed" not in plan and "partial_" in plan.split("Exchange")[-1]
+
+
+def test_one_task_reads_a_bounded_part_of_a_feed(spark, tmp_path, monkeypatch):
+    """What a task holds while it sorts must not grow with the files of a feed."""
+    monkeypatch.setattr("paylens.session.SPLIT_BYTES", 100_000)
+    path = f"{tmp_path}/payment_feed.parquet"
+    spark.range(200_000).selectExpr("uuid() AS transaction_id").coalesce(1).write.parquet(path)
+    prepare(spark)
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() >= sum(map(os.path.getsize, glob.glob(f"{path}/*.parquet"))) // 100_000
+    finally:
+        monkeypatch.undo()
+        prepare(spark)
