@@ -66,6 +66,7 @@ TS_PREFIX_ISO = r"^\d{4}-\d{2}-\d{2}"
 TS_EXACT_ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 TS_EXACT_DMY_SECONDS = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}\z"
 TS_EXACT_DMY_MINUTES = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}\z"
+TS_EXACT_DMY = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}(:\d{2})?\z"
 
 # Valid amounts lie in (0, AMOUNT_LIMIT]. A plain decimal with optional sign,
 # fraction and exponent, surrounded by optional white space.

@@ -104,13 +104,13 @@ def event_time_format(c: str | Column) -> Column:
 def event_time(c: str | Column) -> Column:
     """Parse a mixed-format event time in the session zone (UTC). The text must
     be exactly one of the three formats and name a real date and time;
-    anything else gives NULL."""
+    anything else gives NULL.
+
+    Day-first texts are put in ISO order, as a cast reads that several times
+    faster than a parser with a pattern."""
     c = _col(c)
-    return (
-        F.when(c.rlike(R.TS_EXACT_ISO), F.try_to_timestamp(c, F.lit(R.TS_FORMAT_ISO)))
-        .when(c.rlike(R.TS_EXACT_DMY_SECONDS), F.try_to_timestamp(c, F.lit(R.TS_FORMAT_DMY_SECONDS)))
-        .when(c.rlike(R.TS_EXACT_DMY_MINUTES), F.try_to_timestamp(c, F.lit(R.TS_FORMAT_DMY_MINUTES)))
-    )
+    day_first = F.concat(c.substr(7, 4), F.lit("-"), c.substr(4, 2), F.lit("-"), c.substr(1, 2), c.substr(11, 9))
+    return F.when(c.rlike(R.TS_EXACT_ISO), c).when(c.rlike(R.TS_EXACT_DMY), day_first).try_cast("timestamp")
 
 
 def amount_number(c: str | Column) -> Column:

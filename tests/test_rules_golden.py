@@ -205,6 +205,12 @@ def test_event_times(spark, text, parsed):
     assert got == parsed
 
 
+def test_event_times_are_read_without_a_pattern_parser(spark):
+    """Parsing by pattern took most of the time that event times cost."""
+    plan = spark.createDataFrame([("04-03-2025 05:06",)], "t string").select(S.event_time("t"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "cast(" in plan and "gettimestamp" not in plan
+
+
 def test_aliases_and_text_rules(spark):
     df = spark.createDataFrame(
         [(" cad", "onilne wallet", "", "I Phone", " SUCCESS "), ("₹ INR", "online wallet", "navi-mumbai", "tablet", "succes"),
