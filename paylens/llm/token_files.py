@@ -18,6 +18,7 @@ executor or a task that runs twice leaves none behind.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -47,6 +48,8 @@ RUN = 4096
 # Pieces of texts that a worker remembers, and as many older ones.
 REMEMBERED_PIECES = 300_000
 STOPS = (",", ".")
+# Words that are encoded as one text.
+WORDS_TOGETHER = 500
 # All versions of Unicode agree on what is a letter or a number before this one.
 LATIN_END = "\u0250"
 
@@ -153,7 +156,9 @@ class TextEncoder:
 
     A vocabulary whose tokens never reach across white space gives a text the
     tokens of its pieces between spaces, so a piece that comes again is not
-    encoded again. Of a word with a comma or full stop only the word is new."""
+    encoded again. Of a word with a comma or full stop only the word is new.
+    If the vocabulary marks the tokens that end a word, many new words are
+    encoded as one text and told apart by these tokens."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -164,9 +169,28 @@ class TextEncoder:
         self.tokenizer.no_padding()
         alone, stop, together = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", ".", "a a\na."))
         self.by_piece = together == 3 * alone + stop
+        mark = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if mark:
+            self.ends_word[[token for text, token in vocabulary.items() if text.endswith(mark)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """As :meth:`encode_whole`, for words of Latin letters only."""
+        found = []
+        for at in range(0, len(words), WORDS_TOGETHER):
+            some = words[at : at + WORDS_TOGETHER]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) != len(some) or ends[-1] != 4 * len(ids):
+                found += self.encode_whole(some)
+                continue
+            data = ids.tobytes()
+            found += [data[a:b] for a, b in zip([0, *ends], ends)]
+        return found
+
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         found = []
         for at in range(0, len(texts), 5_000):
@@ -185,8 +209,11 @@ class TextEncoder:
                 new.add(piece[:-1])
             else:
                 new.add(piece)
-        missing = list(new.union(STOPS).difference(self.known))
-        self.known.update(zip(missing, self.encode_whole(missing)))
+        words, others = [], []
+        for piece in new.union(STOPS).difference(self.known):
+            (words if piece.isalpha() and max(piece) < LATIN_END else others).append(piece)
+        self.known.update(zip(words, self.encode_words(words)))
+        self.known.update(zip(others, self.encode_whole(others)))
         self.known.update([(p, self.known[p[:-1]] + self.known[p[-1]]) for p in stopped])
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -54,3 +54,15 @@ def test_documents_return_in_order(spark, documents, tmp_path, name):
 def test_empty_table(spark, documents, tmp_path):
     token_files.write_tokens(documents([]), str(tmp_path / "ids"))
     assert token_files.read_tokens(spark, str(tmp_path / "ids")).count() == 0
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    """The library takes longer for many short texts than for one long text."""
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    library = Tokenizer.from_str(definition)
+    words = [a + b + c for a in ("é", "The", "ß", "s", "ǅ", "re") for b in ("", "tion", "ÖÜ", "x" * 90) for c in ("ll", "D", "ing")]
+    expected = [np.array(library.encode(word, add_special_tokens=False).ids, "<u4").tobytes() for word in words]
+    encoder = token_files.TextEncoder(definition)
+    monkeypatch.setattr(encoder, "encode_whole", None)
+    assert encoder.encode_words(words) == expected
